@@ -202,3 +202,54 @@ def fraud_new_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return w.fraud_report(p).select(*cols).exceptAll(w.fraud_report(q).select(*cols)).withColumn(
         "report_dt", F.lit(p)
     )
+
+
+# -- the daily job --------------------------------------------------------------
+
+
+def daily_batch(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Run the daily job for every complete date and return its report table."""
+    from cardwatch.plans.daily import DailyJob
+    from cardwatch.plans.warehouse import read_inputs
+    from cardwatch.storage import new_work_dir
+
+    job = DailyJob(read_inputs(spark, tables_dir), state_dir or new_work_dir(spark, "daily"))
+    job.run()
+    return job.report()
+
+
+class StopRequested(RuntimeError):
+    """Raised by a write hook to stop the job at a chosen point."""
+
+
+def resume_daily_batch(
+    spark: SparkSession, tables_dir: str, stops: tuple[tuple[int, str], ...] = ((0, "hist_terminals"), (1, "report"), (-1, "transactions"))
+) -> DataFrame:
+    """Stop the daily job after the given writes - (date position, step) - and
+    start it again each time on the same state; return the final report.
+
+    Each restart finds the last finished date from the stored marks and redoes
+    the unfinished one from its inputs.
+    """
+    from cardwatch.plans.daily import DailyJob
+    from cardwatch.plans.warehouse import read_inputs
+    from cardwatch.sources import feeds as feeds_mod
+    from cardwatch.storage import new_work_dir
+
+    inputs = read_inputs(spark, tables_dir)
+    dates = feeds_mod.complete_dates(inputs.txn_feed, inputs.terminal_feed, inputs.blacklist_feed)
+    state = new_work_dir(spark, "resume")
+    pending = [(dates[i], step) for i, step in stops if dates]
+
+    def hook(d: dt.date, step: str) -> None:
+        if pending and pending[0] == (d, step):
+            pending.pop(0)
+            raise StopRequested(f"stopped after {step} of {d}")
+
+    for _ in range(len(stops) + 1):
+        try:
+            DailyJob(inputs, state, on_write=hook).run()
+            break
+        except StopRequested:
+            continue
+    return DailyJob(inputs, state).report()

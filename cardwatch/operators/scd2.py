@@ -218,8 +218,9 @@ def apply_run(
     successor_at = F.when(live & has_c & (~is_n | attrs_differ), c.getField("change_ts")).when(
         ~live & is_n, run
     )
+    # greatest() skips nulls, so test for a successor first.
     guarded = F.greatest(successor_at, o.getField("effective_from") + F.expr("INTERVAL 1 SECOND"))
-    g = g.withColumn("_succ", F.when(has_o, guarded))
+    g = g.withColumn("_succ", F.when(has_o & successor_at.isNotNull(), guarded))
     replaced = has_o & F.col("_succ").isNotNull()
     deleting = ~live & is_n
 
@@ -241,7 +242,7 @@ def apply_run(
         F.when(replaced, F.array(closed_old, new_open))
         .when(has_o, F.array(kept_old))
         .when(live & has_c, F.array(first_open))
-        .otherwise(F.array().cast(F.array(kept_old).dataType))
+        .otherwise(F.filter(F.array(kept_old), lambda x: F.lit(False)))
     )
     out = g.select(key, F.explode(rows).alias("v")).select(key, "v.*")
     is_open = F.col("effective_to") == S.open_end()

@@ -55,7 +55,7 @@ def read_inputs(spark: SparkSession, tables_dir: str) -> Inputs:
 def terminal_snapshots(terminal_feed: DataFrame, dates: list[dt.date]) -> DataFrame:
     """One row per terminal and batch date: the row with the smallest row_no of
     that date's file."""
-    rows = feeds.rows_of(terminal_feed, feeds.TERMINALS, dates)
+    rows = feeds.rows_of(terminal_feed, feeds.TERMINALS, dates).filter(F.col("terminal_id").isNotNull())
     pick = F.min(F.struct("row_no", *scd2.TERMINALS.tracked)).alias("r")
     return rows.groupBy("terminal_id", "batch_dt").agg(pick).select(
         "terminal_id", "batch_dt", *[F.col(f"r.{c}").alias(c) for c in scd2.TERMINALS.tracked]
