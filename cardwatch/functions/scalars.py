@@ -120,3 +120,8 @@ def under_one_day(later: Column, earlier: Column) -> Column:
 def epoch_seconds(ts: Column) -> Column:
     """Whole seconds since 1970-01-01 00:00:00 of a timestamp without zone; no zone rules apply."""
     return F.timestamp_diff("SECOND", lit_ntz(dt.datetime(1970, 1, 1)), ts)
+
+
+def file_name_from_uri(c: Column) -> Column:
+    """Undo the %-escaping of a file name taken from a file URI (spaces and the like)."""
+    return F.url_decode(F.regexp_replace(c, r"\+", "%2B"))

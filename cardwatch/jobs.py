@@ -143,6 +143,10 @@ blacklist_date_conflicts = _view(views.blacklist_date_conflicts)
 orphan_transactions = _view(views.orphan_transactions)
 enrich_transactions = _view(views.enrich_transactions)
 card_city_sequence = _view(views.card_city_sequence)
+approx_cards_per_terminal = _view(views.approx_cards_per_terminal)
+approx_amount_quantiles = _view(views.approx_amount_quantiles)
+client_link_groups = _view(views.client_link_groups)
+learned_fraud_scoring = _view(views.learned_fraud_scoring)
 
 
 def clients_as_of(spark: SparkSession, tables_dir: str, at: dt.datetime = AS_OF_MOMENT) -> DataFrame:

@@ -348,3 +348,60 @@ def feed_discovery(w: Warehouse) -> DataFrame:
 
 def watermark_table(w: Warehouse) -> DataFrame:
     return w.marks()
+
+
+# -- approximate aggregates ------------------------------------------------------
+
+
+def approx_cards_per_terminal(w: Warehouse, rsd: float = 0.01) -> DataFrame:
+    """HyperLogLog++ estimate of distinct cards per terminal; a 1% relative
+    standard deviation keeps counts below a few hundred practically exact."""
+    f = w.transactions.filter(F.col("terminal").isNotNull() & F.col("card_num").isNotNull())
+    return f.groupBy("terminal").agg(F.approx_count_distinct("card_num", rsd).cast("double").alias("approx_cards"))
+
+
+def approx_amount_quantiles(w: Warehouse, accuracy: int = 10000) -> DataFrame:
+    """Median and 99th percentile per operation type from mergeable quantile
+    sketches (rank error about 1/accuracy of n); n is exact."""
+    f = w.transactions.filter(F.col("oper_type").isNotNull())
+    q = F.percentile_approx(F.col("amount").cast("double"), [0.5, 0.99], accuracy)
+    return f.groupBy("oper_type").agg(F.count(F.lit(1)).alias("n"), q.alias("_q")).select(
+        "oper_type", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p99")
+    )
+
+
+def client_link_groups(w: Warehouse) -> DataFrame:
+    from cardwatch.operators.components import link_groups
+
+    c = current_clients(w)
+    links = c.select(F.col("client_id").alias("id"), F.concat(F.lit("phone:"), F.col("phone")).alias("value")).unionByName(
+        c.select(F.col("client_id").alias("id"), F.concat(F.lit("passport:"), F.col("passport_num")).alias("value"))
+    )
+    g = link_groups(c.select(F.col("client_id").alias("id")), links)
+    return g.select(F.col("id").alias("client_id"), "group_id", "group_size")
+
+
+def learned_fraud_scoring(w: Warehouse, train_share: float = 2 / 3) -> DataFrame:
+    """Train on facts loaded by the training date, labelled by that date's
+    report events; score every fact with the histories after the last run.
+
+    Returns transaction_id, batch_dt (its load date), in_training, fraud_score,
+    and label (whether the last report holds an event for it).
+    """
+    from cardwatch.operators import scoring
+
+    if not w.dates:
+        raise ValueError("no complete batch date to learn from")
+    cut = w.dates[max(0, int(len(w.dates) * train_share) - 1)]
+    train_set = scoring.event_label(scoring.features(scoring.with_sequence(w.enriched(cut))))
+    model = scoring.train(train_set)
+    loaded = w.transactions.select("transaction_id", "batch_dt")
+    now = scoring.event_label(scoring.features(scoring.with_sequence(w.enriched())))
+    scored = scoring.score(model, now).join(loaded, "transaction_id")
+    return scored.select(
+        "transaction_id",
+        "batch_dt",
+        (F.col("batch_dt") <= F.lit(cut)).alias("in_training"),
+        "fraud_score",
+        "label",
+    )
