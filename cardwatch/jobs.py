@@ -22,6 +22,7 @@ from cardwatch.operators.enrich import ALL
 from cardwatch.plans import views
 from cardwatch.plans.warehouse import Warehouse
 from cardwatch.sources import journal
+from cardwatch.storage import materialize
 
 # Moments used by the point-in-time reports.
 AS_OF_MOMENT = dt.datetime(2026, 2, 15, 12, 0, 0)
@@ -177,12 +178,12 @@ def fraud_account(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fraud_city_change(spark: SparkSession, tables_dir: str) -> DataFrame:
     w = _wh(spark, tables_dir)
-    return rules.city_change_events(w.enriched(), w.last_date, gap=rules.NEXT)
+    return rules.city_change_events(materialize(w.enriched()), w.last_date, gap=rules.NEXT)
 
 
 def fraud_city_change_previous(spark: SparkSession, tables_dir: str) -> DataFrame:
     w = _wh(spark, tables_dir)
-    return rules.city_change_events(w.enriched(), w.last_date, gap=rules.PREVIOUS)
+    return rules.city_change_events(materialize(w.enriched()), w.last_date, gap=rules.PREVIOUS)
 
 
 def fraud_report_all_versions(spark: SparkSession, tables_dir: str) -> DataFrame:

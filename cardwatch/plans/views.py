@@ -17,6 +17,7 @@ from cardwatch.operators import scd2
 from cardwatch.operators.enrich import contract_view
 from cardwatch.plans.warehouse import Warehouse
 from cardwatch.sources import feeds, journal
+from cardwatch.storage import materialize
 
 # -- current and point-in-time views ------------------------------------------
 
@@ -329,7 +330,7 @@ def enrich_transactions(w: Warehouse) -> DataFrame:
 def card_city_sequence(w: Warehouse) -> DataFrame:
     from cardwatch.operators.rules import card_sequence
 
-    seq = card_sequence(w.enriched())
+    seq = card_sequence(materialize(w.enriched()))
     return seq.select(
         "transaction_id",
         "card_num",
@@ -393,10 +394,10 @@ def learned_fraud_scoring(w: Warehouse, train_share: float = 2 / 3) -> DataFrame
     if not w.dates:
         raise ValueError("no complete batch date to learn from")
     cut = w.dates[max(0, int(len(w.dates) * train_share) - 1)]
-    train_set = scoring.event_label(scoring.features(scoring.with_sequence(w.enriched(cut))))
+    train_set = materialize(scoring.event_label(scoring.features(scoring.with_sequence(materialize(w.enriched(cut))))))
     model = scoring.train(train_set)
     loaded = w.transactions.select("transaction_id", "batch_dt")
-    now = scoring.event_label(scoring.features(scoring.with_sequence(w.enriched())))
+    now = scoring.event_label(scoring.features(scoring.with_sequence(materialize(w.enriched()))))
     scored = scoring.score(model, now).join(loaded, "transaction_id")
     return scored.select(
         "transaction_id",

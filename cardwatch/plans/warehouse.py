@@ -28,6 +28,7 @@ from cardwatch.operators import rules
 from cardwatch.operators import scd2
 from cardwatch.operators.enrich import AS_OF, enrich
 from cardwatch.sources import feeds, journal
+from cardwatch.storage import materialize
 
 INPUT_TABLES = ("txn_feed", "terminal_feed", "blacklist_feed", "src_accounts", "src_cards", "src_clients")
 
@@ -223,7 +224,10 @@ class Warehouse:
         self, report_dt: dt.date | None = None, gap: str = rules.NEXT, versions: str = AS_OF
     ) -> DataFrame:
         report_dt = report_dt or self.last_date
-        return rules.fraud_report(self.enriched(report_dt, versions), report_dt, gap, versions)
+        # The rules read the enriched facts three times (types 1 and 2, and the
+        # two halves of the card sequence); compute the joins once.
+        enriched = materialize(self.enriched(report_dt, versions))
+        return rules.fraud_report(enriched, report_dt, gap, versions)
 
     def cumulative_report(self) -> DataFrame:
         """Every date's report, as the daily job appends them: the report of date
@@ -251,6 +255,7 @@ class Warehouse:
             bl,
             run_col="_run",
         )
+        e = materialize(e)
         day = F.element_at(F.array(*[F.lit(d) for d in self.dates]), F.col("_run") + 1)
         return rules.fraud_report(e, day, run_col="_run")
 

@@ -110,8 +110,11 @@ def rows_of(feed_df: DataFrame, feed: str, dates: list[dt.date]) -> DataFrame:
         for n in (f"{feed}_{d:%d%m%Y}",)
     ]
     stem = _stem(F.col("file_name"))
+    # The prefix test reaches the Parquet scan as a pushed filter; the exact
+    # name test then runs on what is left.
     return (
-        feed_df.filter(stem.isin(names) if names else F.lit(False))
+        feed_df.filter(F.col("file_name").startswith(f"{feed}_"))
+        .filter(stem.isin(names) if names else F.lit(False))
         .withColumn("batch_dt", batch_dt)
         .filter((f == feed) & F.col("batch_dt").isNotNull())
     )

@@ -26,3 +26,11 @@ def shared_dir(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared one, for one run of one job."""
     return f"{shared_dir(spark)}/cardwatch-{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Compute `df` once into the shared checkpoint folder and read it back,
+    so a plan that uses it several times does not recompute it, and its
+    lineage ends there."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
