@@ -22,24 +22,30 @@ FEEDS = (TRANSACTIONS, TERMINALS, BLACKLIST)
 # File extension each feed is written with.
 EXTENSIONS = {TRANSACTIONS: "txt", TERMINALS: "xlsx", BLACKLIST: "xlsx"}
 
-_NAME = r"^(transactions|terminals|passport_blacklist)_(.{8})$"
-
 
 def _stem(file_name: Column) -> Column:
-    return F.regexp_replace(file_name, r"\.[^.]*$", "")
+    """The name without its last extension, by string functions (no regex per row)."""
+    keep = F.length(file_name) - F.instr(F.reverse(file_name), ".")
+    return F.substring(file_name, F.lit(1), keep)
 
 
 def classify(file_name: Column) -> tuple[Column, Column]:
     """(feed, batch_dt) of a file name; both null for a stray name.
 
     The name without its last extension must be exactly a feed name, `_`, and
-    eight characters that form a real `ddMMyyyy` date. Case matters.
+    eight characters that form a real `ddMMyyyy` date. Case matters. Fixed
+    positions and a set test do the shape check, so the date is parsed only for
+    names that already look right; Catalyst may push this test to every row of
+    the scan, so it is kept cheap.
     """
     stem = _stem(file_name)
-    feed = F.regexp_extract(stem, _NAME, 1)
-    digits = F.regexp_extract(stem, _NAME, 2)
-    parsed = F.try_to_date(digits, "ddMMyyyy")
-    ok = (feed != "") & parsed.isNotNull() & (F.date_format(parsed, "ddMMyyyy") == digits)
+    n = F.length(stem)
+    feed = F.substring(stem, F.lit(1), n - 9)
+    sep = F.substring(stem, n - 8, F.lit(1))
+    digits = F.substring(stem, n - 7, F.lit(8))
+    shaped = feed.isin(*FEEDS) & (sep == "_")
+    parsed = F.when(shaped, F.try_to_date(digits, "ddMMyyyy"))
+    ok = shaped & parsed.isNotNull() & (F.date_format(parsed, "ddMMyyyy") == digits)
     return F.when(ok, feed), F.when(ok, parsed)
 
 
@@ -60,13 +66,19 @@ def inbox_files(txn_feed: DataFrame, terminal_feed: DataFrame, blacklist_feed: D
 
 
 def feed_discovery(txn_feed: DataFrame, terminal_feed: DataFrame, blacklist_feed: DataFrame) -> DataFrame:
-    """One row per batch date with at least one feed file, and whether all three are present."""
-    files = inbox_files(txn_feed, terminal_feed, blacklist_feed).filter(F.col("feed").isNotNull())
+    """One row per batch date with at least one feed file, and whether all three are present.
+
+    Names are classified once per distinct file, not per landed row. The
+    per-date counts are duplicate-sensitive and stray names are dropped by a
+    test on an aggregate, so the optimizer keeps the distinct below them
+    instead of pushing the name test down to every row of the scans.
+    """
+    files = inbox_files(txn_feed, terminal_feed, blacklist_feed)
 
     # A feed counts as present when its exact expected name occurs, whatever the
-    # extension: the reference names the date by the part before the extension.
+    # extension: a batch date is named by the part before the extension.
     def has(feed: str) -> Column:
-        return F.max(F.col("feed") == feed)
+        return F.count_if(F.col("feed") == feed) > 0
 
     return (
         files.groupBy("batch_dt")
@@ -74,9 +86,15 @@ def feed_discovery(txn_feed: DataFrame, terminal_feed: DataFrame, blacklist_feed
             has(TRANSACTIONS).alias("has_transactions"),
             has(TERMINALS).alias("has_terminals"),
             has(BLACKLIST).alias("has_blacklist"),
+            F.count("feed").alias("_files"),
         )
-        .withColumn(
-            "complete", F.col("has_transactions") & F.col("has_terminals") & F.col("has_blacklist")
+        .filter(F.col("_files") > 0)
+        .select(
+            "batch_dt",
+            "has_transactions",
+            "has_terminals",
+            "has_blacklist",
+            (F.col("has_transactions") & F.col("has_terminals") & F.col("has_blacklist")).alias("complete"),
         )
     )
 
@@ -91,30 +109,29 @@ def complete_dates(txn_feed: DataFrame, terminal_feed: DataFrame, blacklist_feed
         feed_discovery(txn_feed, terminal_feed, blacklist_feed)
         .filter("complete")
         .select("batch_dt")
-        .orderBy("batch_dt")
         .collect()
     )
-    return [r.batch_dt for r in rows]
+    return sorted(r.batch_dt for r in rows)
 
 
 def rows_of(feed_df: DataFrame, feed: str, dates: list[dt.date]) -> DataFrame:
     """Rows of one feed's files for the given batch dates, with their `batch_dt`.
 
     Stray files (copies, other names) never match. The filter is on the file
-    name, so a scan partitioned by file can prune.
+    name, so a scan partitioned by file can prune. A name that passes the test
+    is one of the names of `dates`, so its date is looked up in a literal map
+    (one entry per date, already on the driver) instead of being parsed again
+    on every row.
     """
-    f, batch_dt = classify(F.col("file_name"))
-    names = [
-        n
-        for d in dates
-        for n in (f"{feed}_{d:%d%m%Y}",)
-    ]
+    names = {f"{feed}_{d:%d%m%Y}": d for d in dates}
+    if not names:
+        return feed_df.filter(F.lit(False)).withColumn("batch_dt", F.lit(None).cast("date"))
     stem = _stem(F.col("file_name"))
+    by_name = F.create_map(*[x for n, d in names.items() for x in (F.lit(n), F.lit(d))])
     # The prefix test reaches the Parquet scan as a pushed filter; the exact
     # name test then runs on what is left.
     return (
         feed_df.filter(F.col("file_name").startswith(f"{feed}_"))
-        .filter(stem.isin(names) if names else F.lit(False))
-        .withColumn("batch_dt", batch_dt)
-        .filter((f == feed) & F.col("batch_dt").isNotNull())
+        .filter(stem.isin(list(names)))
+        .withColumn("batch_dt", F.element_at(by_name, stem))
     )
