@@ -135,3 +135,16 @@ def rows_of(feed_df: DataFrame, feed: str, dates: list[dt.date]) -> DataFrame:
         .filter(stem.isin(list(names)))
         .withColumn("batch_dt", F.element_at(by_name, stem))
     )
+
+
+def files_of(txn_feed: DataFrame, terminal_feed: DataFrame, blacklist_feed: DataFrame, dates: list[dt.date]) -> DataFrame:
+    """Distinct names of the three feeds' files for `dates`, with their `batch_dt`.
+
+    Uses the exact-name test of `rows_of`, which stays cheap when it reaches
+    every landed row.
+    """
+    parts = [
+        rows_of(df, feed, dates).select("file_name", "batch_dt")
+        for df, feed in ((txn_feed, TRANSACTIONS), (terminal_feed, TERMINALS), (blacklist_feed, BLACKLIST))
+    ]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2]).distinct()
