@@ -1,8 +1,9 @@
 """The daily job: written state equals the one-pass build, reruns change
 nothing, and a job stopped after any write resumes to the same result."""
 
-from collections import Counter
 import datetime as dt
+import os
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -75,6 +76,9 @@ def test_rerun_changes_nothing(inputs, finished):
     for dim in scd2.ALL_DIMENSIONS:
         assert bag(finished.history(dim, last)) == before[dim.name]
     assert bag(finished.report()) == report
+    # The rerun wrote a new attempt beside the first; nothing was removed.
+    attempts = os.listdir(os.path.join(finished.state, "report", f"report_dt={last.isoformat()}"))
+    assert len([a for a in attempts if a.startswith("attempt=")]) == 2
 
 
 def test_resume_after_stops(inputs, finished, tmp_path_factory):
