@@ -7,7 +7,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardwatch.llm import languages, mixing, near_duplicates, quality, secret_scan, texts, token_counts
+from cardwatch.llm import (
+    contamination,
+    languages,
+    mixing,
+    near_duplicates,
+    quality,
+    secret_scan,
+    surrogates,
+    texts,
+    token_counts,
+    toxicity,
+)
 
 #: Tokens that fit into one training sequence.
 SEQUENCE_TOKENS = 2_048
@@ -79,3 +90,27 @@ def duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of near-equal documents: 85 % of three-word shingles in common. The first of each is kept."""
     found = near_duplicates.near_duplicates(documents(spark, tables_dir, "doc_id", "text"), width=3, percent=85)
     return found.withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
+
+
+def surrogate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The documents with personal data replaced by surrogates. The key comes from the
+    setting `cardwatch.surrogate.key`, so that only its holder can tie them to originals."""
+    secret = spark.conf.get("cardwatch.surrogate.key", "unkeyed")
+    return surrogates.with_surrogates(documents(spark, tables_dir, "doc_id", "text"), secret)
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Benchmark items found in documents, also with a fifth of their words changed."""
+    benchmark = spark.read.parquet(f"{tables_dir}/benchmark.parquet")
+    return contamination.leaks(documents(spark, tables_dir, "doc_id", "text"), benchmark)
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How toxic each document is, by a machine fitted on labelled documents that aren't held out."""
+    docs = documents(spark, tables_dir, "doc_id", "text")
+    labels = spark.read.parquet(f"{tables_dir}/labels.parquet").select("doc_id", "toxic").where("toxic in (0, 1)")
+    table, bias = toxicity.fit(docs.where(~texts.held_out(F.col("doc_id"))).join(labels, "doc_id"))
+    scored = docs.select(
+        "doc_id", texts.held_out(F.col("doc_id")).alias("held_out"), toxicity.toxicity(F.col("text"), table, bias).alias("score")
+    )
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
