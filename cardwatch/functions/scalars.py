@@ -28,8 +28,9 @@ WHOLE_NUMBER_PATTERN = r"^\d+$"
 
 
 def lit_ntz(value: dt.datetime) -> Column:
-    """A timestamp literal without time zone."""
-    return F.lit(value).cast("timestamp_ntz")
+    """A timestamp literal without time zone. It goes through text, as a datetime
+    literal would be shifted by the session's time zone."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def open_end() -> Column:
@@ -57,9 +58,7 @@ def trim_key(c: Column) -> Column:
 
 def strict_timestamp(c: Column) -> Column:
     """Parse `yyyy-MM-dd HH:mm:ss` text; anything else (other layouts, impossible dates) is null."""
-    return F.when(c.rlike(TS_PATTERN), F.try_to_timestamp(c, F.lit("yyyy-MM-dd HH:mm:ss"))).cast(
-        "timestamp_ntz"
-    )
+    return F.when(c.rlike(TS_PATTERN), c.try_cast("timestamp_ntz"))
 
 
 def decimal_comma(c: Column) -> Column:

@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardwatch.storage import materialize
+
 
 def link_groups(entities: DataFrame, links: DataFrame) -> DataFrame:
     """`entities(id)`, `links(id, value)` -> `(id, group_id, group_size)`.
@@ -26,8 +28,8 @@ def link_groups(entities: DataFrame, links: DataFrame) -> DataFrame:
     entity's own group, so the loop ends; it has no round limit.
     """
     ents = entities.select(F.col("id")).distinct()
-    mem = links.filter(F.col("value").isNotNull()).select("id", "value").distinct()
-    labels = ents.select("id", F.col("id").alias("label")).checkpoint()
+    mem = materialize(links.filter(F.col("value").isNotNull()).select("id", "value").distinct())
+    labels = materialize(ents.select("id", F.col("id").alias("label")))
     while True:
         by_value = mem.join(labels, "id").groupBy("value").agg(F.min("label").alias("vl"))
         by_entity = mem.join(by_value, "value").groupBy("id").agg(F.min("vl").alias("nl"))
@@ -37,9 +39,11 @@ def link_groups(entities: DataFrame, links: DataFrame) -> DataFrame:
             F.col("label").alias("_old"),
         )
         parent = labels.select(F.col("id").alias("_pid"), F.col("label").alias("_plabel"))
-        jumped = stepped.join(parent, stepped["label"] == parent["_pid"], "left").select(
-            "id", F.least(F.col("label"), F.coalesce(F.col("_plabel"), F.col("label"))).alias("label"), "_old"
-        ).checkpoint()
+        jumped = materialize(
+            stepped.join(parent, stepped["label"] == parent["_pid"], "left").select(
+                "id", F.least(F.col("label"), F.coalesce(F.col("_plabel"), F.col("label"))).alias("label"), "_old"
+            )
+        )
         changed = jumped.filter(F.col("label") != F.col("_old")).limit(1).count()
         labels = jumped.select("id", "label")
         if changed == 0:

@@ -80,8 +80,12 @@ def first_wins_transactions(valid: DataFrame, keep_batch_dt: bool = False) -> Da
 
 
 def insert_only(batch: DataFrame, existing_keys: DataFrame, key: str) -> DataFrame:
-    """Rows of `batch` whose key is not yet in the target; the target never changes."""
-    return batch.join(existing_keys.select(key), on=key, how="left_anti")
+    """Rows of `batch` whose key is not yet in the target; the target never changes.
+
+    The stored keys are first reduced to those of the batch, which is small beside them.
+    """
+    known = existing_keys.select(key).join(batch.select(key), on=key, how="left_semi")
+    return batch.join(known, on=key, how="left_anti")
 
 
 def parse_blacklist_rows(rows: DataFrame) -> DataFrame:

@@ -354,11 +354,11 @@ def watermark_table(w: Warehouse) -> DataFrame:
 # -- approximate aggregates ------------------------------------------------------
 
 
-def approx_cards_per_terminal(w: Warehouse, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct cards per terminal; a 1% relative
-    standard deviation keeps counts below a few hundred practically exact."""
+def approx_cards_per_terminal(w: Warehouse, lg_size: int = 12) -> DataFrame:
+    """Estimate of distinct cards per terminal from HyperLogLog sketches, which
+    list small sets and so count them exactly."""
     f = w.transactions.filter(F.col("terminal").isNotNull() & F.col("card_num").isNotNull())
-    return f.groupBy("terminal").agg(F.approx_count_distinct("card_num", rsd).cast("double").alias("approx_cards"))
+    return f.groupBy("terminal").agg(F.hll_sketch_estimate(F.hll_sketch_agg("card_num", lg_size)).cast("double").alias("approx_cards"))
 
 
 def approx_amount_quantiles(w: Warehouse, accuracy: int = 10000) -> DataFrame:

@@ -129,9 +129,10 @@ def rows_of(feed_df: DataFrame, feed: str, dates: list[dt.date]) -> DataFrame:
     stem = _stem(F.col("file_name"))
     by_name = F.create_map(*[x for n, d in names.items() for x in (F.lit(n), F.lit(d))])
     # The prefix test reaches the Parquet scan as a pushed filter; the exact
-    # name test then runs on what is left.
+    # name test then runs on what is left. For one date, only its files are read.
+    prefix = next(iter(names)) if len(names) == 1 else f"{feed}_"
     return (
-        feed_df.filter(F.col("file_name").startswith(f"{feed}_"))
+        feed_df.filter(F.col("file_name").startswith(prefix))
         .filter(stem.isin(list(names)))
         .withColumn("batch_dt", F.element_at(by_name, stem))
     )

@@ -4,6 +4,7 @@ nothing, and a job stopped after any write resumes to the same result."""
 import datetime as dt
 import os
 from collections import Counter
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -124,3 +125,25 @@ def test_empty_snapshot_is_refused(spark, inputs, tmp_path):
     cut = Inputs(inputs.txn_feed, blanked, inputs.blacklist_feed, inputs.src_accounts, inputs.src_cards, inputs.src_clients)
     with pytest.raises(EmptySnapshot):
         DailyJob(cut, str(tmp_path))._load_terminals(d, None, dt.datetime.combine(d, dt.time()) + dt.timedelta(days=1, minutes=47))
+
+
+def test_date_that_completes_late_is_loaded(spark, tmp_path):
+    all_days = first_days(read_inputs(spark, tables("sf0.001")), 4)
+    dates = feeds.complete_dates(all_days.txn_feed, all_days.terminal_feed, all_days.blacklist_feed)
+    late = f"passport_blacklist_{dates[1]:%d%m%Y}"
+    three = first_days(all_days, 3)
+    waiting = replace(three, blacklist_feed=three.blacklist_feed.filter(~F.col("file_name").startswith(late)))
+    job = DailyJob(waiting, str(tmp_path))
+    assert job.run() == [dates[0], dates[2]]
+    assert DailyJob(three, str(tmp_path)).run() == [dates[1]]
+    job = DailyJob(all_days, str(tmp_path))
+    assert job.run() == [dates[3]]
+    w = Warehouse(all_days)
+    ids = job.facts(dates[3]).select("transaction_id")
+    assert bag(ids) == bag(w.transactions.select("transaction_id"))
+    assert job.facts(dates[3]).filter(F.col("batch_dt") == F.lit(dates[1])).count() > 0
+
+
+def test_one_date_reads_only_its_files(inputs):
+    day = feeds.rows_of(inputs.txn_feed, feeds.TRANSACTIONS, [dt.date(2026, 2, 3)])
+    assert "StringStartsWith(file_name,transactions_03022026)" in day._jdf.queryExecution().toString()
