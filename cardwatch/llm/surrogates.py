@@ -126,8 +126,8 @@ def with_surrogates(docs: DataFrame, secret: str, key: str = "doc_id", text: str
     """The documents with personal data replaced in `text`, plus `n_replaced`.
 
     All rows and columns stay. Null and empty texts, and texts without personal
-    data, are unchanged. Only documents with personal data are joined with the
-    surrogates; equal rows share one.
+    data, are unchanged. Documents meet their surrogates by a hash of key and text,
+    which spreads them evenly; equal rows share them.
     """
     given = F.col(text)
     has = F.coalesce(given.rlike(HINT) & given.rlike(ENTITY), F.lit(False))
@@ -141,7 +141,7 @@ def with_surrogates(docs: DataFrame, secret: str, key: str = "doc_id", text: str
         "_mark", F.struct("found", written(F.col("found"), F.col("kind"), F.col("surrogate")).alias("new")).alias("pair")
     )
     maps = named.groupBy("_mark").agg(F.map_from_entries(F.collect_list("pair")).alias("_new"))
-    joined = docs.withColumn("_mark", F.when(has, mark)).join(maps, "_mark", "left")
+    joined = docs.withColumn("_mark", mark).join(maps, "_mark", "left")
     parts = F.arrays_zip(F.split(given, ENTITY, -1).alias("gap"), F.regexp_extract_all(given, F.lit(ENTITY), F.lit(0)).alias("old"))
     pieces = F.transform(parts, lambda p: F.concat(p["gap"], F.coalesce(F.col("_new")[p["old"]], p["old"], F.lit(""))))
     return joined.select(
