@@ -109,6 +109,13 @@ def cascade(docs: DataFrame, rules: dict[str, Column], key: str) -> DataFrame:
     return docs.withColumn("broken", chain)
 
 
+def measured_run(sample: DataFrame, rule: Column) -> tuple[int, float]:
+    """How many rows the rule rejects and its seconds; the first of two runs also compiles it and doesn't count."""
+    sample.where(rule).count()
+    began = time.perf_counter()
+    return sample.where(rule).count(), time.perf_counter() - began
+
+
 def by_rejections_per_cost(docs: DataFrame, rules: dict[str, Column], key: str) -> list[str]:
     """The names of the rules, the most rejections per second of evaluation first."""
     rows = docs.count()
@@ -116,12 +123,11 @@ def by_rejections_per_cost(docs: DataFrame, rules: dict[str, Column], key: str)
     share = F.pmod(F.xxhash64(F.lit("rules"), F.col(key)), F.lit(spread))
     sample = docs.where(share < int(min(1.0, SAMPLED_DOCUMENTS / max(rows, 1)) * spread)).persist()
     try:
-        sample.count()
+        _, idle = measured_run(sample, F.col(key).isNull())
         worth = {}
         for name, rule in rules.items():
-            began = time.perf_counter()
-            rejected = sample.where(rule).count()
-            worth[name] = rejected / (time.perf_counter() - began)
+            rejected, seconds = measured_run(sample, rule)
+            worth[name] = rejected / max(seconds - idle, 1e-3)
         return sorted(rules, key=lambda name: -worth[name])
     finally:
         sample.unpersist()

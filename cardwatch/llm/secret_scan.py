@@ -33,7 +33,8 @@ FORMS = {
 HINTS = {"assign": r"""(?i)(word|passwd|secret|token|key)["']?\x20*[:=]""", "access": "AKIA", "hex": "[0-9a-f]{32}"}
 
 #: Long strings of key characters with digits and letters; words and rulers have only one of them.
-MIXED = r"(?=[A-Za-z0-9+/_=-]{20})(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]+"
+#: Only the first character of a string is tried, which keeps very long ones cheap.
+MIXED = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z0-9+/_=-]{20})(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]+"
 WINDOW = 20
 #: The codes of those characters, from + to z.
 FIRST_CODE, CODES = 43, 80

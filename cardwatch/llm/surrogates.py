@@ -29,7 +29,7 @@ CYRILLIC = ["ба", "вор", "гал", "дем", "жур", "зим", "кар",
 
 _given = "|".join(name for names in GIVEN for name in names)
 FORMS = {
-    "email": r"(?<![\p{L}0-9._%+-])[\p{L}0-9._%+-]++@[\p{L}0-9-]+(?:\.[\p{L}0-9-]+)+",
+    "email": r"(?<![\p{L}0-9._%+-])[\p{L}0-9._%+-]++@[\p{L}0-9-]++(?:\.[\p{L}0-9-]++)++",
     "ip": r"(?<![0-9.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![0-9]|\.[0-9])",
     "phone": r"\+[0-9][0-9 ()-]{7,16}[0-9]",
     "card": r"(?<![0-9])[0-9]{16}(?![0-9])",
