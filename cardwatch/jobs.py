@@ -148,6 +148,10 @@ approx_cards_per_terminal = _view(views.approx_cards_per_terminal)
 approx_amount_quantiles = _view(views.approx_amount_quantiles)
 client_link_groups = _view(views.client_link_groups)
 learned_fraud_scoring = _view(views.learned_fraud_scoring)
+amount_probing = _view(views.amount_probing)
+daily_turnover = _view(views.daily_turnover)
+report_by_terminal_city = _view(views.report_by_terminal_city)
+client_fraud_exposure = _view(views.client_fraud_exposure)
 
 
 def clients_as_of(spark: SparkSession, tables_dir: str, at: dt.datetime = AS_OF_MOMENT) -> DataFrame:

@@ -47,6 +47,14 @@ def _match(left_key, right_key, prefix: str, versions: str, run_col: str | None)
     return cond
 
 
+def at_terminal(
+    facts: DataFrame, terminals: DataFrame, versions: str = AS_OF, run_col: str | None = None
+) -> DataFrame:
+    """Facts with the columns of their terminal's version (`ter_`)."""
+    ter = _versions(terminals, TERMINALS, "ter", versions, run_col)
+    return facts.join(ter, _match(F.col("terminal"), F.col("ter_terminal_id"), "ter", versions, run_col), "left")
+
+
 def enrich(
     facts: DataFrame,
     cards: DataFrame,
@@ -71,7 +79,6 @@ def enrich(
     crd = _versions(cards, CARDS, "crd", versions, run_col)
     act = _versions(accounts, ACCOUNTS, "act", versions, run_col)
     clt = _versions(clients, CLIENTS, "clt", versions, run_col)
-    ter = _versions(terminals, TERMINALS, "ter", versions, run_col)
     bl_cols = [F.col("passport_num").alias("_bl_passport")]
     if run_col:
         bl_cols.append(F.col("run_idx").alias("_bl_run_idx"))
@@ -79,13 +86,12 @@ def enrich(
     bl_cond = F.col("clt_passport_num") == F.col("_bl_passport")
     if run_col:
         bl_cond = bl_cond & (F.col("_bl_run_idx") <= F.col(run_col))
-    out = (
+    owned = (
         facts.join(crd, _match(F.col("card_num"), S.trim_key(F.col("crd_card_num")), "crd", versions, run_col), "left")
         .join(act, _match(F.col("crd_account"), F.col("act_account"), "act", versions, run_col), "left")
         .join(clt, _match(F.col("act_client"), F.col("clt_client_id"), "clt", versions, run_col), "left")
-        .join(ter, _match(F.col("terminal"), F.col("ter_terminal_id"), "ter", versions, run_col), "left")
-        .join(bl, bl_cond, "left")
     )
+    out = at_terminal(owned, terminals, versions, run_col).join(bl, bl_cond, "left")
     return out.withColumn(
         "blacklisted",
         F.when(F.col("clt_client_id").isNotNull(), F.col("_bl_passport").isNotNull()),

@@ -25,6 +25,12 @@ REPORT_SCHEMA = (
 )
 NEXT = "next"
 PREVIOUS = "previous"
+#: What the rules and the report read of a fact matched as of its time.
+INPUT_COLUMNS = (
+    *("transaction_id", "transaction_date", "amount", "card_num", "oper_type", "oper_result", "blacklisted"),
+    *("act_account", "act_valid_to", "ter_terminal_city", "ter_terminal_type", "clt_client_id", "clt_last_name"),
+    *("clt_first_name", "clt_patronymic", "clt_passport_num", "clt_passport_valid_to", "clt_phone"),
+)
 
 
 def report_rows(df: DataFrame, event_type, report_dt) -> DataFrame:
@@ -114,6 +120,13 @@ def city_change_events(
     return report_rows(seq.filter(city_change_condition(gap)), F.lit("3"), report_dt)
 
 
+def flagged_facts(enriched: DataFrame) -> DataFrame:
+    """The facts behind the report: one row per report row, with its `event_type`."""
+    by_state = enriched.withColumn("event_type", passport_or_account_type(enriched))
+    by_city = card_sequence(enriched).filter(city_change_condition()).withColumn("event_type", F.lit("3"))
+    return by_state.filter(F.col("event_type").isNotNull()).unionByName(by_city.select(*by_state.columns))
+
+
 def fraud_report(
     enriched: DataFrame, report_dt, gap: str = NEXT, versions: str = AS_OF, run_col: str | None = None
 ) -> DataFrame:

@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardwatch.functions import scalars as S
-from cardwatch.operators import scd2
-from cardwatch.operators.enrich import contract_view
+from cardwatch.operators import probing, rules, scd2
+from cardwatch.operators.enrich import at_terminal, contract_view
 from cardwatch.plans.warehouse import Warehouse
 from cardwatch.sources import feeds, journal
 from cardwatch.storage import materialize
@@ -328,9 +328,7 @@ def enrich_transactions(w: Warehouse) -> DataFrame:
 
 
 def card_city_sequence(w: Warehouse) -> DataFrame:
-    from cardwatch.operators.rules import card_sequence
-
-    seq = card_sequence(materialize(w.enriched()))
+    seq = rules.card_sequence(materialize(w.enriched().select(*rules.INPUT_COLUMNS)))
     return seq.select(
         "transaction_id",
         "card_num",
@@ -383,26 +381,96 @@ def client_link_groups(w: Warehouse) -> DataFrame:
 
 
 def learned_fraud_scoring(w: Warehouse, train_share: float = 2 / 3) -> DataFrame:
-    """Train on facts loaded by the training date, labelled by that date's
-    report events; score every fact with the histories after the last run.
-
-    Returns transaction_id, batch_dt (its load date), in_training, fraud_score,
-    and label (whether the last report holds an event for it).
+    """Fraud risk of every fact, by a model that has seen the first `train_share` of the dates only.
+
+    The model learns from facts loaded in the second half of those dates and from
+    the cards' records in the report before. Later facts are scored with the
+    records as the last training date's report gives them, so nothing looks ahead.
+    Facts of the training dates (`in_training`) are scored with the earlier
+    records, which hold some of them. `label` says whether the report of the
+    training date, or the last one for later facts, holds an event for the fact.
     """
     from cardwatch.operators import scoring
 
     if not w.dates:
         raise ValueError("no complete batch date to learn from")
-    cut = w.dates[max(0, int(len(w.dates) * train_share) - 1)]
-    train_set = materialize(scoring.event_label(scoring.features(scoring.with_sequence(materialize(w.enriched(cut))))))
-    model = scoring.train(train_set)
+    last = max(0, int(len(w.dates) * train_share) - 1)
+    first_cut, cut = w.dates[last // 2], w.dates[last]
     loaded = w.transactions.select("transaction_id", "batch_dt")
-    now = scoring.event_label(scoring.features(scoring.with_sequence(materialize(w.enriched()))))
-    scored = scoring.score(model, now).join(loaded, "transaction_id")
-    return scored.select(
+
+    def labelled(through: dt.date) -> DataFrame:
+        facts = materialize(w.enriched(through).select(*rules.INPUT_COLUMNS))
+        return materialize(scoring.with_label(facts).join(loaded, "transaction_id"))
+
+    learned, later = labelled(cut), labelled(w.last_date).filter(F.col("batch_dt") > F.lit(cut))
+    seen = materialize(scoring.features(learned, scoring.card_records(labelled(first_cut))))
+    recent = seen.filter(F.col("batch_dt") > F.lit(first_cut))
+    model = scoring.train(seen if recent.isEmpty() else recent)
+    everything = seen.unionByName(scoring.features(later, scoring.card_records(learned)))
+    return scoring.score(model, everything).select(
         "transaction_id",
         "batch_dt",
         (F.col("batch_dt") <= F.lit(cut)).alias("in_training"),
         "fraud_score",
         "label",
     )
+
+
+# -- for the fraud team ----------------------------------------------------------
+
+
+def _total(result: str) -> Column:
+    """The amounts of facts with this result; 0.00 if there are none."""
+    total = F.sum(F.when(F.col("oper_result") == result, F.col("amount")))
+    return F.coalesce(total, F.lit(0)).cast("decimal(28,2)")
+
+
+def amount_probing(w: Warehouse) -> DataFrame:
+    """Declined attempts with falling amounts that end in an approved one within 20 minutes."""
+    return probing.amount_probing(w.transactions)
+
+
+def daily_turnover(w: Warehouse) -> DataFrame:
+    """Approved and declined transactions by day, terminal city and type, and operation type."""
+    facts = at_terminal(w.transactions, w.history(scd2.TERMINALS))
+    by = {"day": F.to_date("transaction_date"), "terminal_city": F.col("ter_terminal_city"), "terminal_type": F.col("ter_terminal_type")}
+    return facts.groupBy(*[c.alias(name) for name, c in by.items()], "oper_type").agg(
+        F.count(F.when(F.col("oper_result") == "SUCCESS", 1)).alias("approved"),
+        _total("SUCCESS").alias("approved_amount"),
+        F.count(F.when(F.col("oper_result") == "REJECT", 1)).alias("declined"),
+        _total("REJECT").alias("declined_amount"),
+    )
+
+
+def report_by_terminal_city(w: Warehouse) -> DataFrame:
+    """Events of the last report by the terminal's city and event type, for the daily review."""
+    events = w.flagged_facts().groupBy(F.col("ter_terminal_city").alias("terminal_city"), "event_type")
+    return events.agg(F.count(F.lit(1)).alias("events")).select(
+        F.lit(w.last_date).alias("report_dt"), "terminal_city", "event_type", "events"
+    )
+
+
+def client_fraud_exposure(w: Warehouse) -> DataFrame:
+    """Money at risk per client in the last report: whom to call first.
+
+    A transaction with two event types counts once, so events are first brought
+    together by transaction. Name and phone are today's, null for deleted clients.
+    """
+    types = {"passport_events": "1", "account_events": "2", "city_events": "3"}
+    facts = (
+        w.flagged_facts()
+        .filter(F.col("clt_client_id").isNotNull())
+        .groupBy(F.col("clt_client_id").alias("client_id"), "transaction_id", "transaction_date", "oper_result", "amount")
+        .agg(*[F.count(F.when(F.col("event_type") == k, 1)).alias(name) for name, k in types.items()])
+    )
+    exposed = facts.groupBy("client_id").agg(
+        F.count(F.lit(1)).alias("flagged"),
+        *[F.sum(name).alias(name) for name in types],
+        _total("SUCCESS").alias("approved_amount"),
+        F.max("transaction_date").alias("last_event"),
+    )
+    name = S.full_name(F.col("last_name"), F.col("first_name"), F.col("patronymic"))
+    today = current_clients(w).select("client_id", name.alias("fio"), "phone")
+    return exposed.join(today, "client_id", "left").select(
+        "client_id", "fio", "phone", "flagged", *types, "approved_amount", "last_event"
+    )

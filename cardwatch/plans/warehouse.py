@@ -226,8 +226,14 @@ class Warehouse:
         report_dt = report_dt or self.last_date
         # The rules read the enriched facts three times (types 1 and 2, and the
         # two halves of the card sequence); compute the joins once.
-        enriched = materialize(self.enriched(report_dt, versions))
-        return rules.fraud_report(enriched, report_dt, gap, versions)
+        enriched = self.enriched(report_dt, versions)
+        if versions == AS_OF:
+            enriched = enriched.select(*rules.INPUT_COLUMNS)
+        return rules.fraud_report(materialize(enriched), report_dt, gap, versions)
+
+    def flagged_facts(self) -> DataFrame:
+        """The facts behind the last date's report, one row per report row."""
+        return rules.flagged_facts(materialize(self.enriched().select(*rules.INPUT_COLUMNS)))
 
     def cumulative_report(self) -> DataFrame:
         """Every date's report, as the daily job appends them: the report of date
@@ -255,7 +261,7 @@ class Warehouse:
             bl,
             run_col="_run",
         )
-        e = materialize(e)
+        e = materialize(e.select(*rules.INPUT_COLUMNS, "_run"))
         day = F.element_at(F.array(*[F.lit(d) for d in self.dates]), F.col("_run") + 1)
         return rules.fraud_report(e, day, run_col="_run")
 

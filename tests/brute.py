@@ -95,6 +95,14 @@ def file_of(rows_, feed, d):
     return out
 
 
+def full_name(client):
+    return " ".join(client.get(c) or "" for c in ("last_name", "first_name", "patronymic"))
+
+
+def city(e):
+    return e["ter"]["terminal_city"] if e["ter"] else None
+
+
 class Replay:
     """State after running every complete date in order."""
 
@@ -229,32 +237,26 @@ class Replay:
         return out
 
     def report(self, d):
-        rep = []
-        enriched = self.enrich()
-
         def row(e, typ):
             c = e["clt"] or {}
-            fio = f"{c.get('last_name') or ''} {c.get('first_name') or ''} {c.get('patronymic') or ''}"
-            return (e["t"], c.get("passport_num"), fio, c.get("phone"), typ, d)
+            return (e["t"], c.get("passport_num"), full_name(c), c.get("phone"), typ, d)
+
+        return [row(e, typ) for e, typ in self.events(self.enrich())]
 
+    def events(self, enriched):
+        """(enriched fact, event type) for each row of the report."""
         for e in enriched:
             t, clt, act = e["t"], e["clt"], e["act"]
             if clt and (clt["passport_num"] in self.blacklist or (clt["passport_valid_to"] is not None and clt["passport_valid_to"] < t)):
-                rep.append(row(e, "1"))
+                yield e, "1"
             elif act and act["valid_to"] is not None and act["valid_to"] < t:
-                rep.append(row(e, "2"))
+                yield e, "2"
         for seq in self.sequences(enriched).values():
-            for i in range(1, len(seq) - 1):
-                e, p, nx = seq[i], seq[i - 1], seq[i + 1]
-                city = e["ter"]["terminal_city"] if e["ter"] else None
-                pcity = p["ter"]["terminal_city"] if p["ter"] else None
-                if city is None or pcity is None or city == pcity:
-                    continue
-                if e["otype"] is None or e["otype"] == "PAYMENT":
+            for p, e, nx in zip(seq, seq[1:], seq[2:]):
+                if city(e) is None or city(p) is None or city(e) == city(p):
                     continue
-                if nx["t"] - e["t"] < dt.timedelta(days=1):
-                    rep.append(row(e, "3"))
-        return rep
+                if e["otype"] not in (None, "PAYMENT") and nx["t"] - e["t"] < dt.timedelta(days=1):
+                    yield e, "3"
 
     @staticmethod
     def sequences(enriched):
