@@ -28,11 +28,16 @@ LATIN = ["ba", "den", "fol", "gar", "hil", "kem", "lor", "mun", "nor", "pel", "r
 CYRILLIC = ["ба", "вор", "гал", "дем", "жур", "зим", "кар", "лед", "мор", "нов", "пол", "руд", "сав", "тар", "фед", "шил"]
 
 _given = "|".join(name for names in GIVEN for name in names)
+IP = r"[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![0-9]|\.[0-9])"
+CARD = r"[0-9]{16}(?![0-9])"
+#: A further digit of a phone number. Past a space it may not begin an IP address or a card number.
+DIGIT = rf"(?:[ ()-]{{1,4}}+(?!{IP}|{CARD}))?[0-9]"
 FORMS = {
     "email": r"(?<![\p{L}0-9._%+-])[\p{L}0-9._%+-]++@[\p{L}0-9-]++(?:\.[\p{L}0-9-]++)++",
-    "ip": r"(?<![0-9.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![0-9]|\.[0-9])",
-    "phone": r"\+[0-9][0-9 ()-]{7,16}[0-9]",
-    "card": r"(?<![0-9])[0-9]{16}(?![0-9])",
+    "ip": rf"(?<![0-9.]){IP}",
+    # Numbers of +1 and +7 have 11 digits, others 7 to 15.
+    "phone": rf"\+(?:[17](?:{DIGIT}){{10}}|[0-9](?:{DIGIT}){{6,14}})(?![0-9])",
+    "card": rf"(?<![0-9]){CARD}",
     "given": rf"(?=\p{{Lu}})(?<!\p{{L}})(?:{_given})(?= \p{{Lu}}\p{{Ll}})",
     "surname": rf"(?=\p{{Lu}})(?<=(?<!\p{{L}})(?:{_given}|{'|'.join(TITLES)})\.? )\p{{Lu}}\p{{Ll}}+",
 }
