@@ -29,21 +29,30 @@ CYRILLIC = ["ба", "вор", "гал", "дем", "жур", "зим", "кар",
 
 _given = "|".join(name for names in GIVEN for name in names)
 IP = r"[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![0-9]|\.[0-9])"
-CARD = r"[0-9]{16}(?![0-9])"
+#: In one piece or in fours; four years in a row are no card.
+CARD = r"(?:[0-9]{16}|(?!19|20)[0-9]{4}(?:[ -][0-9]{4}){3})(?![0-9])"
 #: A further digit of a phone number. Past a space it may not begin an IP address or a card number.
 DIGIT = rf"(?:[ ()-]{{1,4}}+(?!{IP}|{CARD}))?[0-9]"
+_apart = r"(?<![A-Za-z0-9_])(?<![0-9]\.)"
+#: Phone numbers without a country: ten digits as 3-3-4, which +1 has, or a leading 0. Dates and ISBNs are none.
+AMERICAN = rf"(?:\([2-9][0-9]{{2}}\) ?|{_apart}[2-9][0-9]{{2}}[ .-])[0-9]{{3}}[ .-][0-9]{{4}}(?![0-9])"
+TRUNK = (
+    rf"{_apart}(?<!ISBN:? ?)\(?0[1-9](?![ ./-][0-9]{{2}}[ ./-][0-9]{{4}})"
+    rf"(?:[0-9]{{0,3}}\)?[ /-]{{1,3}}[0-9]{{6,8}}|[0-9]{{7,10}}|(?:\.[0-9]{{2}}){{4}}|(?:{DIGIT}){{7,9}})(?![0-9])"
+)
 FORMS = {
     "email": r"(?<![\p{L}0-9._%+-])[\p{L}0-9._%+-]++@[\p{L}0-9-]++(?:\.[\p{L}0-9-]++)++",
     "ip": rf"(?<![0-9.]){IP}",
     # Numbers of +1 and +7 have 11 digits, others 7 to 15.
-    "phone": rf"\+(?:[17](?:{DIGIT}){{10}}|[0-9](?:{DIGIT}){{6,14}})(?![0-9])",
+    "phone": rf"\+(?:[17](?:{DIGIT}){{10}}|[0-9](?:{DIGIT}){{6}}(?:(?! (?:{AMERICAN}|{TRUNK})){DIGIT}){{0,8}})(?![0-9])"
+    rf"|{AMERICAN}|{TRUNK}",
     "card": rf"(?<![0-9]){CARD}",
     "given": rf"(?=\p{{Lu}})(?<!\p{{L}})(?:{_given})(?= \p{{Lu}}\p{{Ll}})",
     "surname": rf"(?=\p{{Lu}})(?<=(?<!\p{{L}})(?:{_given}|{'|'.join(TITLES)})\.? )\p{{Lu}}\p{{Ll}}+",
 }
 ENTITY = "|".join(FORMS.values())
-#: Tells quickly that a text holds none.
-HINT = rf"[0-9]{{3}}|[0-9]\.[0-9]|@|(?=\p{{Lu}})(?:{_given}|{'|'.join(TITLES)})\.? \p{{Lu}}"
+#: Tells quickly that a text holds none; it is true wherever ENTITY matches.
+HINT = rf"[0-9]{{3}}|[0-9]\.[0-9]|\+[0-9]|0[1-9]|@|(?=\p{{Lu}})(?:{_given}|{'|'.join(TITLES)})\.? \p{{Lu}}"
 FEMALE = "(ова|ева|ина|ая)$"
 
 
@@ -54,16 +63,18 @@ def kind_of(found: Column) -> Column:
         F.when(F.contains(found, F.lit("@")), "email")
         .when(found.startswith("+"), "phone")
         .when(digits == "", F.when(F.array_contains(given, found), "given").otherwise("surname"))
-        .when(F.contains(found, F.lit(".")), "ip")
-        .otherwise("card")
+        .when(found.rlike(f"^{IP}$"), "ip")
+        .otherwise(F.when(F.length(digits) == 16, "card").otherwise("phone"))
     )
 
 
 def identity(found: Column, kind: Column) -> Column:
     """What stays the same however an entity is written."""
+    digits = F.regexp_replace(found, "[^0-9]", "")
     return (
         F.when(kind == "email", F.lower(found))
-        .when(kind.isin("phone", "card"), F.regexp_replace(found, "[^0-9]", ""))
+        .when((kind == "phone") & found.rlike(r"^\(?[2-9]"), F.concat(F.lit("1"), digits))
+        .when(kind.isin("phone", "card"), digits)
         .when((kind == "surname") & found.rlike(FEMALE), F.regexp_replace(found, "(а|ая)$", ""))
         .otherwise(found)
     )
@@ -99,8 +110,9 @@ def drawn(kind: Column, one: Column, seed: Column, attempt: Column) -> Column:
 
 
 def written(found: Column, kind: Column, surrogate: Column) -> Column:
-    """The surrogate in the layout of what it replaces."""
-    place = lambda i: F.length(F.regexp_replace(F.substring(found, F.lit(1), i + 1), "[^0-9]", ""))
+    """The surrogate in the layout of what it replaces; a phone number without its country has the last digits."""
+    n_digits = lambda part: F.length(F.regexp_replace(part, "[^0-9]", ""))
+    place = lambda i: n_digits(F.substring(found, F.lit(1), i + 1)) + F.length(surrogate) - n_digits(found)
     digits = F.transform(
         F.split(found, ""), lambda c, i: F.when(c.rlike("[0-9]"), F.substring(surrogate, place(i), F.lit(1))).otherwise(c)
     )
