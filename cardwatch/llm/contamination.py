@@ -8,6 +8,10 @@ edit distance becomes Hamming distance. Sampling a few notes gives a key that
 similar strings often share; TABLES of such keys find nearly all. What they find
 is confirmed by the exact edit distance.
 
+The walks of two strings drift apart with every edit, so long items are embedded
+as pieces. One piece at least has no more than its share of the edits; where any
+piece is found, the whole item is compared.
+
 Stretches that can't be within the distance are left out first. An edit breaks two
 pairs of neighbouring words at most, so over half of an item's pairs would have to
 be there; pairs that the benchmark has are counted for all stretches at once.
@@ -28,18 +32,25 @@ from cardwatch.llm.shingles import BASE, word_hashes
 #: Edits allowed per word of the item, and the fewest words that an item must have to be recognised.
 EDITS, FEWEST_WORDS = 0.2, 5
 WALKS, TABLES_PER_WALK, SAMPLED = 10, 4, 3
+#: The fewest words of a piece; items of twice as many are cut.
+PIECE_WORDS = 30
 #: Items that one pass over the documents looks for; more take more passes.
 ITEMS_PER_PASS = 20_000
 CHARS_AT_A_TIME = 2_000_000
+#: Words of text that are compared with an item at a time.
+WORDS_COMPARED = 2_000_000
 
 
 class LengthClass:
-    """Items of similar length, embedded by as many words as the shortest has."""
+    """Pieces of similar length, embedded by as many words as the shortest has.
+
+    `owners` and `offsets` tell of which item each is a piece, and from which word on.
+    """
 
-    def __init__(self, items: list[np.ndarray], numbers: np.ndarray, seed: int):
-        self.items, self.numbers = items, numbers
+    def __init__(self, items: list[np.ndarray], owners: np.ndarray, offsets: np.ndarray, seed: int):
+        self.owners, self.offsets = owners, offsets
         self.size = min(map(len, items))
-        self.edits = int(EDITS * self.size)
+        self.edits = int(EDITS * max(map(len, items)))  # all of them can be in the embedded words
         random = np.random.default_rng(seed)
         steps = 2 * self.size
         self.turns = random.integers(1, 1 << 63, (WALKS, steps), dtype=np.uint64) | np.uint64(1)
@@ -65,7 +76,7 @@ class LengthClass:
             yield from keys
 
     def candidates(self, words: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Places and items (by place in the class) that share a key."""
+        """Places and pieces (by place in the class) that share a key."""
         reach = self.size + self.edits
         starts = np.flatnonzero(counts[reach:] - counts[:-reach] >= self.size - 1 - 2 * self.edits)
         found = [np.zeros((0, 2), np.int64)]
@@ -99,14 +110,20 @@ class Benchmark:
     """Items prepared for search; those with one text count once, with the lowest id."""
 
     def __init__(self, items: list[tuple[int, str]]):
-        ids = np.array([i for i, _ in items], np.int64)
+        self.ids = [i for i, _ in items]
         hashes, counts = word_hashes([t for _, t in items])
-        parts = np.split(hashes, np.cumsum(counts)[:-1])
-        classes: dict[int, list[int]] = {}
-        for k, n in enumerate(counts):
-            if n >= FEWEST_WORDS:
-                classes.setdefault(int(np.log(n) / np.log(1.25)), []).append(k)
-        self.classes = [LengthClass([parts[k] for k in c], ids[c], seed) for seed, c in sorted(classes.items())]
+        self.items = np.split(hashes, np.cumsum(counts)[:-1])
+        classes: dict[int, list[tuple[np.ndarray, int, int]]] = {}
+        for k, item in enumerate(self.items):
+            if len(item) >= FEWEST_WORDS:
+                offset = 0
+                for piece in np.array_split(item, max(1, len(item) // PIECE_WORDS)):
+                    classes.setdefault(int(np.log(len(piece)) / np.log(1.25)), []).append((piece, k, offset))
+                    offset += len(piece)
+        self.classes = []
+        for seed, found in sorted(classes.items()):
+            pieces, owners, offsets = zip(*found)
+            self.classes.append(LengthClass(list(pieces), np.array(owners), np.array(offsets), seed))
         self.longest = int(counts.max(initial=0))
         self.known = np.zeros(1 << 22, bool)
         self.known[self.pairs(hashes)] = True
@@ -128,14 +145,22 @@ class Benchmark:
         best: list[dict[int, int]] = [{} for _ in texts]
         for c in self.classes:
             places, which = c.candidates(words, seen)
-            for k in np.unique(which):
-                at = places[which == k]
-                edits = edit_distances(words, at, c.items[k], int(EDITS * len(c.items[k])) + 1)
-                near = edits <= EDITS * len(c.items[k])
-                owners = np.searchsorted(begins, at[near] + c.edits, "right") - 1
-                for owner, n in zip(np.maximum(owners, 0), edits[near]):
-                    found, item = best[owner], int(c.numbers[k])
-                    found[item] = min(int(n), found.get(item, int(n)))
+            texts_at = np.maximum(np.searchsorted(begins, places + c.edits, "right") - 1, 0)
+            starts = places - c.offsets[which]
+            starts -= starts % (c.edits + 1)
+            # Pieces of one item mostly lead to the same few starts.
+            met = np.unique(np.column_stack((c.owners[which], texts_at, starts)), axis=0)
+            firsts = np.flatnonzero(np.diff(met[:, 0], prepend=-1))
+            for low, high in zip(firsts, [*firsts[1:], len(met)]):
+                item, number = self.items[met[low, 0]], self.ids[met[low, 0]]
+                slack = int(EDITS * len(item)) + 2 * c.edits + 1
+                at_a_time = max(1, WORDS_COMPARED // (len(item) + 3 * slack))
+                for first in range(low, high, at_a_time):
+                    some = met[first : min(high, first + at_a_time)]
+                    edits = edit_distances(words, some[:, 2], item, slack)
+                    near = edits <= EDITS * len(item)
+                    for owner, n in zip(some[near, 1], edits[near]):
+                        best[owner][number] = min(int(n), best[owner].get(number, int(n)))
         return [[{"item_id": i, "edits": n} for i, n in sorted(found.items())] for found in best]
 
 
