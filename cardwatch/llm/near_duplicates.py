@@ -33,6 +33,8 @@ POSITIONS = 4 * CHUNKS
 FAR = 12
 #: Signatures, and characters of text, that one task compares at a time.
 BLOCK_ROWS, BLOCK_CHARS = 4_000, 4_000_000
+#: Texts of one cluster in a block. Those of two blocks are compared in square tables, which this bounds.
+BLOCK_TEXTS = 1_000
 SEEDS = np.random.default_rng(11).integers(1, 1 << 63, POSITIONS + 2, dtype=np.uint64)
 PARTS = [f"part{c}" for c in range(CHUNKS)]
 
@@ -103,15 +105,13 @@ def similar_sets(width: int, percent: int) -> Callable[[pd.DataFrame], pd.DataFr
         hashes, sizes = shingle_sets(rows["text"].tolist(), width)
         ends = np.cumsum(sizes)
         bounds = np.flatnonzero(np.diff(rows["cluster"].to_numpy(), prepend=np.nan, append=np.nan) != 0)
-        found_a, found_b = [], []
+        least = np.arange(len(rows))
         for low, high in zip(bounds[:-1], bounds[1:]):
             n = sizes[low:high]
             common = shared(hashes[ends[low] - n[0] : ends[high - 1]], np.repeat(np.arange(high - low), n), high - low)
             alike = 100 * common >= percent * (n[:, None] + n[None, :] - common)
-            a, b = np.nonzero(np.triu(alike, 1))
-            found_a.append(a + low)
-            found_b.append(b + low)
-        return links(rows["id"].to_numpy(), groups(len(rows), np.concatenate(found_a), np.concatenate(found_b)))
+            least[low:high] = low + groups(high - low, *np.nonzero(np.triu(alike, 1)))
+        return links(rows["id"].to_numpy(), least)
 
     return compare
 
@@ -133,6 +133,11 @@ def shared(hashes: np.ndarray, owner: np.ndarray, n: int) -> np.ndarray:
     return total
 
 
+def text_blocks(texts: Column, chars: Column) -> Column:
+    """Into how many blocks a cluster goes."""
+    return F.greatest(F.ceil(texts / BLOCK_TEXTS), F.ceil(chars / BLOCK_CHARS))
+
+
 def dealt(rows: DataFrame, by: str, blocks: Column, bins: int, run: Callable, link: str) -> DataFrame:
     """Runs `run` on groups of whole values of `by`; values of several blocks go out as pairs of blocks."""
     several = F.col("_blocks") > 1
@@ -197,11 +202,11 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, key: str
 
     clusters = materialize(joined(near))
     texts = given.join(clusters.withColumnRenamed("group_id", "cluster"), "id").withColumn("n", F.length("text"))
-    chars = clusters.join(given.select("id", F.length("text").alias("n")), "id").groupBy("group_id").agg(F.sum("n").alias("chars"))
-    chars = materialize(chars)
+    chars = clusters.join(given.select("id", F.length("text").alias("n")), "id").groupBy("group_id")
+    chars = materialize(chars.agg(F.sum("n").alias("chars"), F.count(F.lit(1)).alias("texts")))
     bins = 1 + (chars.agg(F.sum("chars")).first()[0] or 0) // BLOCK_CHARS
     sized = texts.join(chars.withColumnRenamed("group_id", "cluster"), "cluster").drop("n")
-    similar = dealt(sized, "cluster", F.ceil(F.col("chars") / BLOCK_CHARS), bins, similar_sets(width, percent), "long")
+    similar = dealt(sized, "cluster", text_blocks(F.col("texts"), F.col("chars")), bins, similar_sets(width, percent), "long")
 
     linked = joined(similar)
     components = classes.select(*same, "id").join(linked, "id", "left").select(*same, F.coalesce("group_id", "id").alias("c"))
