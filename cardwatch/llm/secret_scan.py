@@ -131,17 +131,22 @@ def random_spans(text: Column) -> Column:
 
 
 def scan(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Adds `forms`, the spans found by form, and `secrets`, these and the random strings apart from them.
+    """Adds `forms`, the spans found by form, and `secrets`, these and the random strings that none of them covers.
 
     Both are arrays of (start, rank, end, kind, value) in order of start, empty for
-    null and empty texts. Spans of two forms can overlap.
+    null and empty texts. Spans can overlap.
     """
     given = F.coalesce(F.col(text), F.lit(""))
 
-    def apart(s: Column) -> Column:
-        return ~F.exists("forms", lambda f: (f["start"] < s["end"]) & (s["start"] < f["end"]))
+    def uncovered(s: Column) -> Column:
+        def covers(f: Column) -> Column:
+            before = F.substring(s["value"], F.lit(1), f["start"] - s["start"])
+            named = (f["kind"] == "assign") & before.rlike("^[A-Za-z_-]*$")  # as in db_password=
+            return (s["end"] <= f["end"]) & (s["start"] < f["end"]) & ((f["start"] <= s["start"]) | named)
 
-    others = F.transform(F.filter(F.coalesce("_random", F.array()), apart), ranked(len(FORMS)))
+        return ~F.exists("forms", covers)
+
+    others = F.transform(F.filter(F.coalesce("_random", F.array()), uncovered), ranked(len(FORMS)))
     return (
         docs.withColumn("forms", form_spans(given))
         .withColumn("_random", random_spans(given))
