@@ -14,7 +14,6 @@ into control strings inside texts, so that each turn can be read back exactly.
 
 import re
 from collections.abc import Callable, Iterator
-from functools import lru_cache
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -28,7 +27,6 @@ CONTROL = re.compile(r"\\|(?<=#)#|(?<=<)/")
 Template = Callable[[list[tuple[str, str]]], str]
 
 
-@lru_cache(maxsize=2_000)
 def escaped(text: str) -> str:
     return CONTROL.sub(r"\\\g<0>", text)
 

@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from cardwatch.llm import (
     contamination,
     languages,
+    lexical_search,
     mixing,
     near_duplicates,
     quality,
     secret_scan,
+    set_join,
     surrogates,
     texts,
     token_counts,
@@ -92,6 +94,17 @@ def duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
 
 
+def overlapping_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that are the same but for a tenth: 90 % of three-word shingles in common."""
+    return set_join.linked_documents(documents(spark, tables_dir, "doc_id", "text"), width=3, percent=90)
+
+
+def documents_for_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that are nearest to each benchmark item by the rare words they share."""
+    benchmark = spark.read.parquet(f"{tables_dir}/benchmark.parquet")
+    return lexical_search.search(documents(spark, tables_dir, "doc_id", "text"), benchmark)
+
+
 def surrogate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The documents with personal data replaced by surrogates. The key comes from the
     setting `cardwatch.surrogate.key`, so that only its holder can tie them to originals."""

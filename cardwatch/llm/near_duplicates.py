@@ -4,7 +4,7 @@ A signature has POSITIONS minima of PART_BITS bits, packed in chunks of four.
 If two signatures differ in at most 2 * CHUNKS - 1 positions, some chunk differs in
 at most one. So each chunk is indexed four times, each time with one position
 masked, and every pair within that distance shares an entry. Two documents at the
-threshold differ more than that less than once in ten thousand times, and even
+threshold differ more than that two or three times in ten thousand, and even
 then share an entry nearly always.
 
 Documents with equal shingle sets are one class from the start. Classes that share
@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardwatch.llm.shingles import mixed, shingle_sets
+from cardwatch.llm.shingles import mixed, shingle_sets, slices
 from cardwatch.operators.components import link_groups
 from cardwatch.storage import materialize
 
@@ -41,7 +41,12 @@ PARTS = [f"part{c}" for c in range(CHUNKS)]
 
 def signatures(texts: pd.Series, width: int) -> pd.DataFrame:
     """Size and a 128-bit hash of each text's shingle set, and its signature in chunks."""
-    hashes, sizes = shingle_sets(texts.fillna("").tolist(), width)
+    texts = texts.fillna("").tolist()
+    return pd.concat([signed(texts[part], width) for part in slices(texts)], ignore_index=True)
+
+
+def signed(texts: list[str], width: int) -> pd.DataFrame:
+    hashes, sizes = shingle_sets(texts, width)
     some = sizes > 0
     starts = (np.cumsum(sizes) - sizes)[some]
     out = {"n_shingles": sizes.astype(np.int64)}
@@ -181,9 +186,9 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, key: str
         return signatures(texts, width)
 
     given = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
-    signed = materialize(given.select("id", sign("text").alias("s")).select("id", "s.*"))
+    sets = materialize(given.select("id", sign("text").alias("s")).select("id", "s.*"))
     same = ["n_shingles", "set_a", "set_b"]
-    whole = signed.where(F.col("id").isNotNull() & (F.col("n_shingles") > 0))
+    whole = sets.where(F.col("id").isNotNull() & (F.col("n_shingles") > 0))
     classes = materialize(whole.groupBy(*same).agg(F.min("id").alias("id"), *[F.first(p).alias(p) for p in PARTS]))
 
     masks = [~(0xFFFF << PART_BITS * k) & (1 << 64) - 1 for k in range(4)]
@@ -210,6 +215,6 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, key: str
 
     linked = joined(similar)
     components = classes.select(*same, "id").join(linked, "id", "left").select(*same, F.coalesce("group_id", "id").alias("c"))
-    return signed.join(components, same, "left").select(
+    return sets.join(components, same, "left").select(
         F.col("id").alias(key), "n_shingles", F.when(F.col("id").isNotNull(), F.coalesce("c", "id")).alias("component_id")
     )
