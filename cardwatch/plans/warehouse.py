@@ -18,6 +18,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -28,11 +29,20 @@ from cardwatch.operators import rules
 from cardwatch.operators import scd2
 from cardwatch.operators.enrich import AS_OF, enrich
 from cardwatch.sources import feeds, journal
+from cardwatch.sources.inbox import Inbox
+from cardwatch.sources.live import SourceTables
 from cardwatch.storage import materialize
 
 INPUT_TABLES = ("txn_feed", "terminal_feed", "blacklist_feed", "src_accounts", "src_cards", "src_clients")
 
 
+class JobInputs(NamedTuple):
+    """Where the daily job takes its data from: daily feed files and source tables."""
+
+    feeds: feeds.LandedFeeds | Inbox
+    sources: journal.Journals | SourceTables
+
+
 @dataclass(frozen=True)
 class Inputs:
     """Landed feed rows and source journals, as the jobs receive them."""
@@ -44,6 +54,14 @@ class Inputs:
     src_cards: DataFrame
     src_clients: DataFrame
 
+    @property
+    def feeds(self) -> feeds.LandedFeeds:
+        return feeds.LandedFeeds(self.txn_feed, self.terminal_feed, self.blacklist_feed)
+
+    @property
+    def sources(self) -> journal.Journals:
+        return journal.Journals(self.journal)
+
     def journal(self, dim: scd2.Dimension) -> DataFrame:
         return {"accounts": self.src_accounts, "cards": self.src_cards, "clients": self.src_clients}[dim.name]
 
@@ -56,7 +74,12 @@ def read_inputs(spark: SparkSession, tables_dir: str) -> Inputs:
 def terminal_snapshots(terminal_feed: DataFrame, dates: list[dt.date]) -> DataFrame:
     """One row per terminal and batch date: the row with the smallest row_no of
     that date's file."""
-    rows = feeds.rows_of(terminal_feed, feeds.TERMINALS, dates).filter(F.col("terminal_id").isNotNull())
+    return first_listed(feeds.rows_of(terminal_feed, feeds.TERMINALS, dates))
+
+
+def first_listed(rows: DataFrame) -> DataFrame:
+    """One row per terminal and `batch_dt` of terminal rows: the one with the smallest row_no."""
+    rows = rows.filter(F.col("terminal_id").isNotNull())
     pick = F.min(F.struct("row_no", *scd2.TERMINALS.tracked)).alias("r")
     return rows.groupBy("terminal_id", "batch_dt").agg(pick).select(
         "terminal_id", "batch_dt", *[F.col(f"r.{c}").alias(c) for c in scd2.TERMINALS.tracked]

@@ -149,3 +149,24 @@ def files_of(txn_feed: DataFrame, terminal_feed: DataFrame, blacklist_feed: Data
         for df, feed in ((txn_feed, TRANSACTIONS), (terminal_feed, TERMINALS), (blacklist_feed, BLACKLIST))
     ]
     return parts[0].unionByName(parts[1]).unionByName(parts[2]).distinct()
+
+
+class LandedFeeds:
+    """Daily files that have been landed as tables, each row with its `file_name`."""
+
+    def __init__(self, txn_feed: DataFrame, terminal_feed: DataFrame, blacklist_feed: DataFrame):
+        self.spark = txn_feed.sparkSession
+        self._tables = {TRANSACTIONS: txn_feed, TERMINALS: terminal_feed, BLACKLIST: blacklist_feed}
+
+    def complete_dates(self) -> list[dt.date]:
+        return complete_dates(*self._tables.values())
+
+    def rows(self, feed: str, batch_dt: dt.date) -> DataFrame:
+        """The rows of one date's file as text, with `batch_dt`."""
+        return rows_of(self._tables[feed], feed, [batch_dt])
+
+    def file_names(self, batch_dt: dt.date) -> list[str]:
+        return sorted(r.file_name for r in files_of(*self._tables.values(), [batch_dt]).collect())
+
+    def put_away(self, batch_dt: dt.date) -> None:
+        """Landed rows stay where they are; the job's own marks tell which dates are done."""

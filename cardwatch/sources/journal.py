@@ -10,6 +10,7 @@ partial aggregate, so even a key with very many images is combined map-side.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,6 +52,20 @@ def source_state(journal: DataFrame, dim: Dimension, at: dt.datetime) -> DataFra
     return latest.filter(~F.col("removed")).select(*source_columns(dim))
 
 
+class Journals:
+    """Source tables that are kept as journals, seen as they stood at any time."""
+
+    def __init__(self, journal: Callable[[Dimension], DataFrame]):
+        self._journal = journal
+
+    def extract(self, dim: Dimension, mark: dt.datetime, at: dt.datetime, open_versions: DataFrame) -> DataFrame:
+        """Every key alive at `at`, `staged` where its row changed after `mark`; only staged rows are filled."""
+        state = source_state(self._journal(dim), dim, at)
+        changed = S.changed_after("update_dt", "create_dt", mark)
+        filled = [F.when(changed, F.col(c)).alias(c) for c in source_columns(dim) if c != dim.key]
+        return state.select(dim.key, *filled, changed.alias("staged"))
+
+
 def run_calendar(spark: SparkSession, dates: list[dt.date]) -> DataFrame:
     """Map each calendar day `k` from the first to the last batch date to the
     first run whose batch date is on or after it.

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cardwatch.jobs import StopRequested
 from cardwatch.operators import scd2
 from cardwatch.plans.daily import DailyJob, EmptySnapshot
-from cardwatch.plans.warehouse import Inputs, Warehouse, read_inputs
+from cardwatch.plans.warehouse import Inputs, JobInputs, Warehouse, read_inputs
 from cardwatch.sources import feeds
 
 from conftest import tables
@@ -114,34 +114,69 @@ def test_archive_lists_consumed_files(finished):
         assert f"terminals_{d:%d%m%Y}.xlsx" in names
 
 
-def test_empty_snapshot_is_refused(spark, inputs, tmp_path):
-    job = DailyJob(inputs, str(tmp_path))
-    d = job.pending_dates()[0]
-    name = f"terminals_{d:%d%m%Y}.xlsx"
+def test_empty_snapshot_is_refused(inputs, tmp_path):
+    name = f"terminals_{DailyJob(inputs, str(tmp_path)).pending_dates()[0]:%d%m%Y}.xlsx"
     # Made up for the test: the first date's terminal file keeps its name but loses every terminal id.
     blanked = inputs.terminal_feed.withColumn(
         "terminal_id", F.when(F.col("file_name") == name, F.lit(None).cast("string")).otherwise(F.col("terminal_id"))
     )
-    cut = Inputs(inputs.txn_feed, blanked, inputs.blacklist_feed, inputs.src_accounts, inputs.src_cards, inputs.src_clients)
+    job = DailyJob(replace(inputs, terminal_feed=blanked), str(tmp_path))
     with pytest.raises(EmptySnapshot):
-        DailyJob(cut, str(tmp_path))._load_terminals(d, None, dt.datetime.combine(d, dt.time()) + dt.timedelta(days=1, minutes=47))
+        job.run()
+    assert job.finished_dates() == []
+
+
+def state(job):
+    """Everything that the job has stored, after each of its dates."""
+    out = {"report": bag(job.report())}
+    for d in job.finished_dates():
+        out |= {(d, dim.name): bag(job.history(dim, d)) for dim in scd2.ALL_DIMENSIONS}
+        out |= {(d, "facts"): bag(job.facts(d)), (d, "blacklist"): bag(job.blacklist(d)), (d, "marks"): job.marks_after(d)}
+    return out
 
 
-def test_date_that_completes_late_is_loaded(spark, tmp_path):
-    all_days = first_days(read_inputs(spark, tables("sf0.001")), 4)
-    dates = feeds.complete_dates(all_days.txn_feed, all_days.terminal_feed, all_days.blacklist_feed)
+def test_late_date_and_reruns(spark, tmp_path):
+    days = first_days(read_inputs(spark, tables("sf0.001")), 3)
+    dates = feeds.complete_dates(days.txn_feed, days.terminal_feed, days.blacklist_feed)
     late = f"passport_blacklist_{dates[1]:%d%m%Y}"
-    three = first_days(all_days, 3)
-    waiting = replace(three, blacklist_feed=three.blacklist_feed.filter(~F.col("file_name").startswith(late)))
-    job = DailyJob(waiting, str(tmp_path))
-    assert job.run() == [dates[0], dates[2]]
-    assert DailyJob(three, str(tmp_path)).run() == [dates[1]]
-    job = DailyJob(all_days, str(tmp_path))
-    assert job.run() == [dates[3]]
-    w = Warehouse(all_days)
-    ids = job.facts(dates[3]).select("transaction_id")
-    assert bag(ids) == bag(w.transactions.select("transaction_id"))
-    assert job.facts(dates[3]).filter(F.col("batch_dt") == F.lit(dates[1])).count() > 0
+    waiting = replace(days, blacklist_feed=days.blacklist_feed.filter(~F.col("file_name").startswith(late)))
+    assert DailyJob(waiting, str(tmp_path)).run() == [dates[0], dates[2]]
+    job = DailyJob(days, str(tmp_path))
+    histories = {dim.name: bag(job.history(dim, dates[2])) for dim in scd2.ALL_DIMENSIONS}
+    assert job.run() == [dates[1]]
+    # The late date adds facts and a report of its own; the histories have moved on already.
+    w = Warehouse(days)
+    assert bag(job.facts(dates[1]).select("transaction_id")) == bag(w.transactions.select("transaction_id"))
+    assert job.report().filter(F.col("report_dt") == F.lit(dates[1])).count() > 0
+    assert {dim.name: bag(job.history(dim, dates[1])) for dim in scd2.ALL_DIMENSIONS} == histories
+    # Running any finished date again changes nothing, whether a late date came before or after it.
+    before = state(job)
+    for d in (dates[2], dates[1]):
+        job.run_date(d)
+        assert state(job) == before
+
+
+class CountedFeeds(feeds.LandedFeeds):
+    """Feeds that note which dates were put away."""
+
+    def put_away(self, batch_dt):
+        self.away = [*getattr(self, "away", []), batch_dt]
+
+
+def test_files_are_put_away_after_a_stop(spark, tmp_path):
+    days = first_days(read_inputs(spark, tables("sf0.001")), 1)
+    counted = CountedFeeds(days.txn_feed, days.terminal_feed, days.blacklist_feed)
+    inputs = JobInputs(counted, days.sources)
+
+    def stop(d, step):
+        if step == "marks":
+            raise StopRequested(step)
+
+    with pytest.raises(StopRequested):
+        DailyJob(inputs, str(tmp_path), on_write=stop).run()
+    assert not hasattr(counted, "away")
+    job = DailyJob(inputs, str(tmp_path))
+    assert job.run() == [] and counted.away == job.finished_dates() and len(counted.away) == 1
 
 
 def test_one_date_reads_only_its_files(inputs):
