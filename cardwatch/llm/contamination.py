@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from cardwatch.llm.shingles import BASE, word_hashes
 
-#: Edits allowed per word of the item, and the fewest words that an item must have to be recognised.
+#: Edits allowed per word of the item, and the fewest words of an item that may have any; shorter ones are found as they are.
 EDITS, FEWEST_WORDS = 0.2, 5
 WALKS, TABLES_PER_WALK, SAMPLED = 10, 4, 3
 #: The fewest words of a piece; items of twice as many are cut.
@@ -124,10 +124,23 @@ class Benchmark:
         for seed, found in sorted(classes.items()):
             pieces, owners, offsets = zip(*found)
             self.classes.append(LengthClass(list(pieces), np.array(owners), np.array(offsets), seed))
+        self.short: dict[int, dict[int, list[int]]] = {}
+        for k, item in enumerate(self.items):
+            if 0 < len(item) < FEWEST_WORDS:
+                key = int(self.sequences(item, len(item))[0])
+                self.short.setdefault(len(item), {}).setdefault(key, []).append(self.ids[k])
         self.longest = int(counts.max(initial=0))
         self.known = np.zeros(1 << 22, bool)
         self.known[self.pairs(hashes)] = True
 
+    @staticmethod
+    def sequences(words: np.ndarray, size: int) -> np.ndarray:
+        """A hash of each `size` words in a row."""
+        keys = np.zeros(len(words) - size + 1, np.uint64)
+        for k in range(size):
+            keys = (keys + words[k : k + len(keys)]) * BASE
+        return keys
+
     @staticmethod
     def pairs(words: np.ndarray) -> np.ndarray:
         """A slot of `known` for each word and the next."""
@@ -161,6 +174,12 @@ class Benchmark:
                     near = edits <= EDITS * len(item)
                     for owner, n in zip(some[near, 1], edits[near]):
                         best[owner][number] = min(int(n), best[owner].get(number, int(n)))
+        for size, ids in self.short.items():
+            keys = self.sequences(words, size)
+            places = np.flatnonzero(np.isin(keys, np.array(list(ids), np.uint64)))
+            owners = np.searchsorted(begins, places, "right") - 1
+            for owner, key in set(zip(owners.tolist(), keys[places].tolist())):
+                best[owner].update(dict.fromkeys(ids[key], 0))
         return [[{"item_id": i, "edits": n} for i, n in sorted(found.items())] for found in best]
 
 
@@ -168,8 +187,8 @@ def leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id") -> DataFra
     """(key, item_id, edits) for each benchmark item that a document holds.
 
     An item is held if at most EDITS of its words have to be changed, added or taken
-    away. Case of A to Z and white space don't count. Items of under FEWEST_WORDS
-    words, or without an id, are not looked for. Null texts hold nothing; rows with
+    away; those of under FEWEST_WORDS words have to be there as they are. Case of A to Z
+    and white space don't count. Items without a word or an id are not looked for. Null texts hold nothing; rows with
     one key are reported once.
     """
     schema = f"{key} {dict(docs.dtypes)[key]}, item_id long, edits int"

@@ -21,9 +21,8 @@ from pyspark.sql import functions as F
 from cardwatch.llm.texts import bounded_sample
 
 UNDETERMINED = "und"
-#: Sample documents per language, the most text taken from one, and the bytes of a dictionary.
+#: Sample documents per language, and the bytes of a dictionary.
 SAMPLED_DOCUMENTS = 400
-SAMPLED_CHARS = 4_000
 DICTIONARY_BYTES = 30_000
 BLOCK_CHARS = 2_000
 LEVEL = 7
@@ -41,12 +40,11 @@ def normal(text: str) -> str:
 def fit(labelled: DataFrame) -> dict[str, bytes]:
     """Dictionaries by language from rows of (doc_id, text, lang).
 
-    Fitted on a bounded sample: about SAMPLED_DOCUMENTS documents per language,
-    SAMPLED_CHARS from each. Rows without a letter or a language teach nothing.
+    Fitted on the whole texts of about SAMPLED_DOCUMENTS documents per language. Rows without a letter or a language teach nothing.
     """
     sample = bounded_sample(labelled, "doc_id", "lang", SAMPLED_DOCUMENTS).where(F.col("text").rlike(r"\p{L}"))
     seen: dict[str, Counter] = {}
-    for lang, text in sample.select("lang", F.substring("text", 1, SAMPLED_CHARS)).toLocalIterator():
+    for lang, text in sample.select("lang", "text").toLocalIterator():
         seen.setdefault(lang, Counter()).update(normal(text).split())
     return {lang: dictionary(words) for lang, words in seen.items()}
 

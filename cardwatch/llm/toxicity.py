@@ -30,7 +30,7 @@ ORDER, SPAN, DECAY = 4, 7, 0.7
 BITS = 5
 #: Places of a sequence's letters after its first, for every way to skip within the span.
 GAPS = [g for g in combinations(range(1, SPAN), ORDER - 1)]
-#: Documents of each label that the machine is fitted on, the most text taken from one, and the landmarks of two kinds.
+#: Documents of each label that the machine is fitted on, about how much of one it weighs, and the landmarks of two kinds.
 SAMPLED_DOCUMENTS, SAMPLED_CHARS, TELLING, ALIKE = 2_000, 1_500, 160, 96
 #: Documents of each label to start from, and how many of the worst misjudged others each round adds.
 FIRST, ADDED = 600, 250
@@ -171,12 +171,13 @@ def machine(rows: np.ndarray, labels: np.ndarray) -> np.ndarray:
 def fit(labelled: DataFrame) -> tuple[np.ndarray, float]:
     """A table of sequence values and a bias from rows of (doc_id, text, toxic 0 or 1).
 
-    Fitted on a bounded sample: about SAMPLED_DOCUMENTS documents of each label and
-    SAMPLED_CHARS of each. Rows without text or label teach nothing; without
+    Fitted on about SAMPLED_DOCUMENTS documents of each label. The landmarks come from
+    their whole texts. Of a long text the machine then weighs all sentences with a word
+    that tells toxic documents, and some SAMPLED_CHARS of others from all its parts. Rows without text or label teach nothing; without
     examples of both labels every text scores 0.
     """
     sample = bounded_sample(labelled, "doc_id", "toxic", SAMPLED_DOCUMENTS).where("text is not null")
-    rows = sample.select(F.substring("text", 1, SAMPLED_CHARS), "toxic", "doc_id").collect()
+    rows = sample.select("text", "toxic", "doc_id").collect()
     rows.sort(key=lambda r: (r[2], r[0]))
     texts, toxic = [r[0] for r in rows], np.array([r[1] for r in rows], int)
     if len(set(toxic)) < 2:
@@ -184,6 +185,7 @@ def fit(labelled: DataFrame) -> tuple[np.ndarray, float]:
     telling, alike = landmark_words(texts, toxic)
     features = Features(telling + alike)
     told = set(telling)
+    texts = [excerpt(t, told) for t in texts]
     start = np.concatenate([np.flatnonzero(toxic == k)[:FIRST] for k in (0, 1)])
     used, rows, owner, chosen = np.zeros(len(texts), bool), [], [], []
     for _ in range(ROUNDS):
@@ -224,6 +226,17 @@ def holds(text: str, telling: set[str]) -> np.ndarray:
     return np.array([not telling.isdisjoint(words(text[a:b])) for a, b in zip(starts, [*starts[1:], len(text)])])
 
 
+def excerpt(text: str, telling: set[str]) -> str:
+    """A text of up to SAMPLED_CHARS as it is; of a longer one, in order, the sentences
+    with one of the words and others evenly from all its parts."""
+    if len(text) <= SAMPLED_CHARS:
+        return text
+    starts = [*sentence_starts(text), len(text)]
+    kept = holds(text, telling)
+    kept[:: -(-len(text) // SAMPLED_CHARS)] = True
+    return "".join(text[a:b] for a, b, keep in zip(starts, starts[1:], kept) if keep)
+
+
 def best_cut(worst: np.ndarray, toxic: np.ndarray) -> float:
     """The score that parts toxic and other documents with the fewest errors, halfway to the next on either side."""
     order = np.argsort(worst)
