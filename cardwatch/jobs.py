@@ -197,8 +197,12 @@ def fraud_report_all_versions(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def fraud_event_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Report rows per report date and event type over the cumulative report."""
-    rep = _wh(spark, tables_dir).cumulative_report()
-    return rep.groupBy("report_dt", "event_type").agg(F.count(F.lit(1)).alias("events"))
+    return _wh(spark, tables_dir).event_counts()
+
+
+def fraud_event_register(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each fraud event of the cumulative report once, so that the fraud team handles it once."""
+    return _wh(spark, tables_dir).event_register()
 
 
 def fraud_new_events(spark: SparkSession, tables_dir: str) -> DataFrame:

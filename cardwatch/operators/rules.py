@@ -33,18 +33,19 @@ INPUT_COLUMNS = (
 )
 
 
-def report_rows(df: DataFrame, event_type, report_dt) -> DataFrame:
-    """Select, rename and stamp the six report columns. `report_dt` is a date
-    or a column."""
-    stamp = report_dt if isinstance(report_dt, Column) else F.lit(report_dt)
-    return df.select(
+def reported() -> list[Column]:
+    """What a report row says of its transaction and client."""
+    return [
         F.col("transaction_date").alias("event_dt"),
         F.col("clt_passport_num").alias("passport"),
         S.full_name(F.col("clt_last_name"), F.col("clt_first_name"), F.col("clt_patronymic")).alias("fio"),
         F.col("clt_phone").alias("phone"),
-        event_type.alias("event_type"),
-        stamp.alias("report_dt"),
-    )
+    ]
+
+
+def report_rows(df: DataFrame, event_type: Column, report_dt: dt.date) -> DataFrame:
+    """Select, rename and stamp the six report columns."""
+    return df.select(*reported(), event_type.alias("event_type"), F.lit(report_dt).alias("report_dt"))
 
 
 def passport_or_account_type(enriched: DataFrame):
@@ -72,7 +73,7 @@ def card_sequence(enriched: DataFrame, versions: str = AS_OF, run_col: str | Non
     With `as_of` these are facts whose client is found, keyed by the fact's
     card number. With `all` they are combinations whose client version is open,
     keyed by the card version's stored number and ordered also by the versions'
-    start times.
+    start times. With `run_col`, each run's rows form sequences of their own.
     """
     if versions == ALL:
         base = enriched.filter(F.col("clt_effective_to") == S.open_end())
@@ -113,10 +114,10 @@ def city_change_condition(gap: str = NEXT):
 
 
 def city_change_events(
-    enriched: DataFrame, report_dt, gap: str = NEXT, versions: str = AS_OF, run_col: str | None = None
+    enriched: DataFrame, report_dt: dt.date, gap: str = NEXT, versions: str = AS_OF
 ) -> DataFrame:
     """Report rows of type 3. Rows failing the tests still count as neighbours."""
-    seq = card_sequence(enriched, versions, run_col)
+    seq = card_sequence(enriched, versions)
     return report_rows(seq.filter(city_change_condition(gap)), F.lit("3"), report_dt)
 
 
@@ -127,11 +128,8 @@ def flagged_facts(enriched: DataFrame) -> DataFrame:
     return by_state.filter(F.col("event_type").isNotNull()).unionByName(by_city.select(*by_state.columns))
 
 
-def fraud_report(
-    enriched: DataFrame, report_dt, gap: str = NEXT, versions: str = AS_OF, run_col: str | None = None
-) -> DataFrame:
-    """All three types in the report layout; a bag. With `run_col`, each
-    enriched row belongs to the report of its run and windows stay within it."""
+def fraud_report(enriched: DataFrame, report_dt: dt.date, gap: str = NEXT, versions: str = AS_OF) -> DataFrame:
+    """All three types in the report layout; a bag."""
     return passport_account_events(enriched, report_dt).unionByName(
-        city_change_events(enriched, report_dt, gap, versions, run_col)
+        city_change_events(enriched, report_dt, gap, versions)
     )

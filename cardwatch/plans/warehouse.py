@@ -20,20 +20,24 @@ from dataclasses import dataclass
 from functools import cached_property
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardwatch.functions import scalars as S
 from cardwatch.operators import facts as facts_ops
 from cardwatch.operators import rules
 from cardwatch.operators import scd2
-from cardwatch.operators.enrich import AS_OF, enrich
+from cardwatch.operators.enrich import AS_OF, enrich, ownership_spans
 from cardwatch.sources import feeds, journal
 from cardwatch.sources.inbox import Inbox
 from cardwatch.sources.live import SourceTables
 from cardwatch.storage import materialize
 
 INPUT_TABLES = ("txn_feed", "terminal_feed", "blacklist_feed", "src_accounts", "src_cards", "src_clients")
+REGISTER_SCHEMA = (
+    "transaction_id string, event_type string, event_dt timestamp_ntz, passport string, fio string, phone string, "
+    "first_report_dt date, last_report_dt date, reports bigint, dropped boolean"
+)
 
 
 class JobInputs(NamedTuple):
@@ -258,35 +262,83 @@ class Warehouse:
         """The facts behind the last date's report, one row per report row."""
         return rules.flagged_facts(materialize(self.enriched().select(*rules.INPUT_COLUMNS)))
 
-    def cumulative_report(self) -> DataFrame:
-        """Every date's report, as the daily job appends them: the report of date
-        d covers the facts loaded through d, matched with the histories after
-        run d.
+    @cached_property
+    def event_spans(self) -> DataFrame:
+        """Every fraud event of every date's report: `transaction_id`, the report's columns
+        but its date, and the runs `first_run` to `last_run` whose reports hold it in this form.
 
-        One plan for all dates: each fact is repeated for the runs from its own
-        load to the last (`explode(sequence)`, no join), and the as-of match
-        reads each version's opening run. Windows are per card and run.
+        The report of run d covers the facts loaded through d, matched with the histories
+        after d. Facts meet the histories once, for whole spans of runs. Only the city
+        change, which depends on a card's other facts, looks at each run by itself.
         """
+        last = len(self.dates) - 1
+        idx = F.broadcast(self._date_index())
+        spans = ownership_spans(
+            self.transactions.join(idx, "batch_dt").drop("batch_dt"),
+            *[self.versions(dim) for dim in (scd2.CARDS, scd2.ACCOUNTS, scd2.CLIENTS, scd2.TERMINALS)],
+            self.blacklist.join(idx, "batch_dt"),
+            last,
+        ).filter(F.col("act_account").isNotNull())
+        spans = materialize(spans.select(*rules.INPUT_COLUMNS, "_first_run", "_last_run"))
+        by_state = spans.withColumn("event_type", rules.passport_or_account_type(spans))
+        each_run = spans.withColumn("_run", F.explode(F.sequence("_first_run", "_last_run")))
+        by_city = rules.card_sequence(each_run, run_col="_run").filter(rules.city_change_condition())
+        by_city = by_city.withColumns({"event_type": F.lit("3"), "_first_run": F.col("_run"), "_last_run": F.col("_run")})
+        events = by_state.filter(F.col("event_type").isNotNull()).unionByName(by_city.select(*by_state.columns))
+        return events.select(
+            "transaction_id",
+            *rules.reported(),
+            "event_type",
+            F.col("_first_run").alias("first_run"),
+            F.col("_last_run").alias("last_run"),
+        )
+
+    def run_date(self, run: Column) -> Column:
+        """The batch date of a run index."""
+        return F.element_at(F.array(*[F.lit(d) for d in self.dates]), run + 1)
+
+    def cumulative_report(self) -> DataFrame:
+        """Every date's report, as the daily job appends them."""
         if not self.dates:
             return self.spark.createDataFrame([], rules.REPORT_SCHEMA)
-        last = len(self.dates) - 1
-        idx = self._date_index()
-        facts = self.transactions.join(F.broadcast(idx), "batch_dt").select(
-            *facts_ops.TXN_FACT_COLUMNS, F.explode(F.sequence(F.col("run_idx"), F.lit(last))).alias("_run")
+        rows = self.event_spans.withColumn("_run", F.explode(F.sequence("first_run", "last_run")))
+        return rows.withColumn("report_dt", self.run_date(F.col("_run"))).select(*rules.REPORT_COLUMNS)
+
+    def event_counts(self) -> DataFrame:
+        """Report rows per report date and event type, counted by span before the dates are told apart."""
+        if not self.dates:
+            return self.spark.createDataFrame([], "report_dt date, event_type string, events bigint")
+        spans = self.event_spans.groupBy("event_type", "first_run", "last_run").agg(F.count(F.lit(1)).alias("n"))
+        runs = spans.select("event_type", "n", F.explode(F.sequence("first_run", "last_run")).alias("_run"))
+        counts = runs.groupBy("_run", "event_type").agg(F.sum("n").alias("events"))
+        return counts.select(self.run_date(F.col("_run")).alias("report_dt"), "event_type", "events")
+
+    def event_register(self) -> DataFrame:
+        """Each fraud event once, however many dates report it.
+
+        An event is a transaction with an event type. The person's data are those of the
+        last report that holds it; `dropped` tells that the newest report doesn't.
+        """
+        if not self.dates:
+            return self.spark.createDataFrame([], REGISTER_SCHEMA)
+        person = ("passport", "fio", "phone")
+        events = self.event_spans.groupBy("transaction_id", "event_type").agg(
+            F.min("event_dt").alias("event_dt"),
+            F.min("first_run").alias("_first"),
+            F.max(F.struct("last_run", *person)).alias("_last"),
+            F.sum(F.col("last_run") - F.col("first_run") + 1).alias("reports"),
         )
-        bl = self.blacklist.join(F.broadcast(idx), "batch_dt").select("passport_num", "run_idx")
-        e = enrich(
-            facts,
-            self.versions(scd2.CARDS),
-            self.versions(scd2.ACCOUNTS),
-            self.versions(scd2.CLIENTS),
-            self.versions(scd2.TERMINALS),
-            bl,
-            run_col="_run",
+        last = F.col("_last.last_run")
+        return events.select(
+            "transaction_id",
+            "event_type",
+            "event_dt",
+            *[F.col(f"_last.{c}").alias(c) for c in person],
+            self.run_date(F.col("_first")).alias("first_report_dt"),
+            self.run_date(last).alias("last_report_dt"),
+            "reports",
+            (last < len(self.dates) - 1).alias("dropped"),
         )
-        e = materialize(e.select(*rules.INPUT_COLUMNS, "_run"))
-        day = F.element_at(F.array(*[F.lit(d) for d in self.dates]), F.col("_run") + 1)
-        return rules.fraud_report(e, day, run_col="_run")
 
     def _date_index(self) -> DataFrame:
         """batch_dt -> run index; one row per complete date."""

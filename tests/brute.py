@@ -120,6 +120,7 @@ class Replay:
         self.hist: dict = {n: {} for n in TRACKED}
         self.marks = {n: FLOOR for n in ("accounts", "cards", "clients")}
         self.reports: dict = {}
+        self.reported_facts: dict = {}  # date -> (transaction id, report row)
         for d in self.dates:
             self.run(d)
 
@@ -241,7 +242,8 @@ class Replay:
             c = e["clt"] or {}
             return (e["t"], c.get("passport_num"), full_name(c), c.get("phone"), typ, d)
 
-        return [row(e, typ) for e, typ in self.events(self.enrich())]
+        self.reported_facts[d] = [(e["tid"], row(e, typ)) for e, typ in self.events(self.enrich())]
+        return [r for _, r in self.reported_facts[d]]
 
     def events(self, enriched):
         """(enriched fact, event type) for each row of the report."""

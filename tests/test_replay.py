@@ -69,3 +69,23 @@ def test_cumulative_report(pair):
     got = Counter(tuple(x) for x in w.cumulative_report().collect())
     want = Counter(row for d in r.dates for row in r.reports[d])
     assert got == want
+
+
+def test_event_counts(pair):
+    w, r = pair
+    got = {(x.report_dt, x.event_type): x.events for x in w.event_counts().collect()}
+    assert got == Counter((d, row[4]) for d in r.dates for row in r.reports[d])
+
+
+def test_event_register(pair):
+    w, r = pair
+    seen = {}
+    for d in r.dates:
+        for tid, row in r.reported_facts[d]:
+            seen.setdefault((tid, row[4]), []).append(row)
+    want = {
+        (tid, kind, *rows[-1][:4], rows[0][5], rows[-1][5], len(rows), rows[-1][5] != r.dates[-1])
+        for (tid, kind), rows in seen.items()
+    }
+    got = [(x[0], x[1], *x[2:]) for x in w.event_register().collect()]
+    assert len(got) == len(want) and set(got) == want
