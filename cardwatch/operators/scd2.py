@@ -180,25 +180,34 @@ def as_of(history: DataFrame, at: dt.datetime) -> DataFrame:
     )
 
 
+def newest(open_versions: DataFrame, dim: Dimension) -> DataFrame:
+    """The last of each key's versions; earlier ones have since been replaced."""
+    last = F.max(F.struct("effective_from", *dim.tracked, "effective_to", "deleted_flg")).alias("v")
+    return open_versions.groupBy(dim.key).agg(last).select(dim.key, "v.*").select(*dim.history_columns)
+
+
 def apply_run(
     history: DataFrame,
     changes: DataFrame,
     live_keys: DataFrame,
     dim: Dimension,
     run_ts: dt.datetime,
+    unchanged: bool = True,
 ) -> tuple[DataFrame, DataFrame]:
     """One daily run over a stored history.
 
     `changes` holds the staged rows, with unique non-null keys, the tracked
     columns, `first_ts` (start of a new key) and `change_ts` (start of a
-    successor). `live_keys` holds every key alive in the source now.
+    successor). `live_keys` holds every key alive in the source now. If `history`
+    has several open versions of a key, the newest counts.
 
     Returns `(open_rows, newly_closed_rows)`. Rows closed before this run are
     not touched and not returned; the full history is those rows plus both
-    outputs.
+    outputs. With `unchanged=False`, open rows that stay as they were aren't returned
+    either.
     """
     key, tracked = dim.key, list(dim.tracked)
-    ver = F.struct(*tracked, "effective_from", "deleted_flg")
+    ver = F.struct("effective_from", *tracked, "deleted_flg")
     stg = F.struct(*tracked, "first_ts", "change_ts")
     open_rows = history.filter(F.col("effective_to") == S.open_end())
     null_ver = F.lit(None).cast(open_rows.select(ver).schema[0].dataType)
@@ -238,11 +247,12 @@ def apply_run(
         version(c, F.col("_succ"), S.open_end(), F.lit("N"))
     )
     first_open = version(c, c.getField("first_ts"), S.open_end(), F.lit("N"))
+    none = F.filter(F.array(kept_old), lambda x: F.lit(False))
     rows = (
         F.when(replaced, F.array(closed_old, new_open))
-        .when(has_o, F.array(kept_old))
+        .when(has_o, F.array(kept_old) if unchanged else none)
         .when(live & has_c, F.array(first_open))
-        .otherwise(F.filter(F.array(kept_old), lambda x: F.lit(False)))
+        .otherwise(none)
     )
     out = g.select(key, F.explode(rows).alias("v")).select(key, "v.*")
     is_open = F.col("effective_to") == S.open_end()

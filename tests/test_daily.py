@@ -43,7 +43,7 @@ def inputs(request, spark):
 
 @pytest.fixture(scope="module")
 def finished(inputs, tmp_path_factory):
-    job = DailyJob(inputs, str(tmp_path_factory.mktemp("daily")))
+    job = DailyJob(inputs, str(tmp_path_factory.mktemp("daily")), compact_every=4)
     job.run()
     return job
 
@@ -61,6 +61,15 @@ def test_state_equals_one_pass_build(inputs, finished):
     assert finished.marks_after(last) == marks
 
 
+def test_a_day_writes_only_changed_versions(inputs, finished):
+    w = Warehouse(inputs)
+    opened = Counter(r.run_idx for r in w.versions(scd2.CLIENTS).select("run_idx").collect())
+    for i, run in enumerate(finished.runs()):
+        written = finished._stored(scd2.CLIENTS, [run]).filter("is_open").count()
+        keys = w.history(scd2.CLIENTS, run.batch_dt).select("client_id").distinct().count()
+        assert written == (keys if i % 4 == 0 else opened[i])
+
+
 def test_each_report_date_holds_its_own_rows(inputs, finished):
     w = Warehouse(inputs)
     rep = finished.report()
