@@ -51,12 +51,13 @@ def targets(sizes: DataFrame, weights: list[float]) -> DataFrame:
 def mix(docs: DataFrame, size: Column, weights: list[float], key: str = "doc_id", source: str = "source") -> DataFrame:
     """Adds `size`, `source_size`, `target` and `copies`, how often the mix takes the document.
 
-    All rows and columns stay; repeated rows and rows with a null key each have a
+    All rows and columns stay, but for columns of these four names; repeated rows and rows with a null key each have a
     place of their own. A document of size 0, and any document of a source without
     words, may be taken but adds nothing. Equal input gives an equal mix.
     """
-    given = docs.columns
-    rows = docs.withColumn("_size", size).withColumn("_source", F.col(source))
+    added = ("size", "source_size", "target", "copies")
+    given = [c for c in docs.columns if c not in added]
+    rows = docs.select(*given, size.alias("_size"), F.col(source).alias("_source"))
     # Ranks are found in as many parts as keep both the parts and their number small.
     parts = max(1, int(docs.count() ** 0.5) // 4)
     rows = rows.withColumn("_part", F.pmod(F.xxhash64(F.lit("part"), key), F.lit(parts)))

@@ -21,12 +21,16 @@ SYMBOLS = "#*$%&|<>"
 SAMPLED_DOCUMENTS = 2_000
 
 
+MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+
+
 def measured(docs: DataFrame, text: str = "text") -> DataFrame:
     """Adds n_words, word_chars, n_symbols, n_dup_lines and n_repeat_words of the whole text.
 
     n_dup_lines counts lines with a word that equal an earlier line;
     n_repeat_words counts the words that lie in a window of three words found
-    more than once in the text. All are 0 for null and empty texts.
+    more than once in the text. All are 0 for null and empty texts. Columns that had
+    these names are replaced.
     """
     given = F.coalesce(F.col(text), F.lit(""))
     line_words = F.filter(F.split(given, "\n"), lambda line: line.rlike(WORD))
@@ -36,7 +40,7 @@ def measured(docs: DataFrame, text: str = "text") -> DataFrame:
         .withColumn("_windows", windows(F.col("_words")))
         .withColumn("_lines", F.when(F.contains(given, F.lit("\n")), line_words))
         .select(
-            *docs.columns,
+            *[c for c in docs.columns if c not in MEASURES],
             F.size("_words").cast("long").alias("n_words"),
             (F.length("_plain") - F.greatest(F.size("_words") - 1, F.lit(0))).cast("long").alias("word_chars"),
             F.length(F.regexp_replace(given, f"[^{SYMBOLS}]+", "")).cast("long").alias("n_symbols"),

@@ -134,7 +134,7 @@ def scan(docs: DataFrame, text: str = "text") -> DataFrame:
     """Adds `forms`, the spans found by form, and `secrets`, these and the random strings that none of them covers.
 
     Both are arrays of (start, rank, end, kind, value) in order of start, empty for
-    null and empty texts. Spans can overlap.
+    null and empty texts. Spans can overlap. Columns that had these names are replaced.
     """
     given = F.coalesce(F.col(text), F.lit(""))
 
