@@ -152,6 +152,7 @@ amount_probing = _view(views.amount_probing)
 daily_turnover = _view(views.daily_turnover)
 report_by_terminal_city = _view(views.report_by_terminal_city)
 client_fraud_exposure = _view(views.client_fraud_exposure)
+compromised_terminals = _view(views.compromised_terminals)
 
 
 def clients_as_of(spark: SparkSession, tables_dir: str, at: dt.datetime = AS_OF_MOMENT) -> DataFrame:

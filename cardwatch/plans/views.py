@@ -474,3 +474,20 @@ def client_fraud_exposure(w: Warehouse) -> DataFrame:
     return exposed.join(today, "client_id", "left").select(
         "client_id", "fio", "phone", "flagged", *types, "approved_amount", "last_event"
     )
+
+
+def compromised_terminals(w: Warehouse) -> DataFrame:
+    """Where cards may have been copied: per terminal, the cards used there and how many
+    of them showed a quick city change only after their first use there."""
+    facts = w.transactions.filter(F.col("card_num").isNotNull() & F.col("terminal").isNotNull())
+    used = facts.groupBy("terminal", "card_num").agg(F.min("transaction_date").alias("first_used"))
+    moved = rules.card_sequence(materialize(w.enriched().select(*rules.INPUT_COLUMNS))).filter(rules.city_change_condition())
+    alarms = moved.groupBy("card_num").agg(F.min("transaction_date").alias("alarm"))
+    later = F.coalesce(F.col("first_used") < F.col("alarm"), F.lit(False))
+    counts = used.join(alarms, "card_num", "left").groupBy("terminal").agg(
+        F.count(F.lit(1)).alias("cards"), F.count_if(later).alias("flagged_later")
+    )
+    known = w.current(scd2.TERMINALS).select(F.col("terminal_id").alias("terminal"), "terminal_type", "terminal_city")
+    return counts.join(known, "terminal", "left").select(
+        "terminal", "terminal_type", "terminal_city", "cards", "flagged_later", (F.col("flagged_later") / F.col("cards")).alias("share")
+    )

@@ -186,3 +186,22 @@ def test_learned_score_ranks_later_events_first(spark):
     hit, rank = scored["label"] == 1, scored["fraud_score"].rank()
     better = (rank[hit].mean() - (hit.sum() + 1) / 2) / (~hit).sum()
     assert better > 0.7
+
+
+def test_compromised_terminals(pair):
+    w, r = pair
+    alarms, used = {}, defaultdict(dict)
+    for e, kind in r.events(r.enrich()):
+        if kind == "3":
+            alarms[e["card"]] = min(alarms.get(e["card"], e["t"]), e["t"])
+    for t, _, card, _, _, terminal in r.facts.values():
+        if card is not None and terminal is not None:
+            used[terminal][card] = min(used[terminal].get(card, t), t)
+    known = alive(r, "terminals")
+    want = []
+    for terminal, cards in used.items():
+        later = sum(card in alarms and t < alarms[card] for card, t in cards.items())
+        kind, place = known[terminal][:2] if terminal in known else (None, None)
+        want.append((terminal, kind, place, len(cards), later, later / len(cards)))
+    assert any(x[4] for x in want)
+    same(views.compromised_terminals(w), want)
