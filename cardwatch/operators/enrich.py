@@ -152,6 +152,14 @@ def _all_owners(cards: DataFrame, accounts: DataFrame, clients: DataFrame, black
     )
 
 
+def with_owner(facts: DataFrame, timeline: DataFrame) -> DataFrame:
+    """Facts with the account, client and card version of their time, from `card_timeline`.
+
+    A caller with many small batches of facts writes the timeline once and gives it to each."""
+    match = (F.col("card_num") == F.col("owner_key")) & F.col("transaction_date").between(F.col("_from"), F.col("_to"))
+    return facts.join(timeline, match, "left").drop("owner_key", *BOUNDS)
+
+
 def at_terminal(facts: DataFrame, terminals: DataFrame, versions: str = AS_OF) -> DataFrame:
     """Facts with the columns of their terminal's version (`ter_`)."""
     ter = _prefixed(terminals, TERMINALS, "ter")
@@ -173,13 +181,11 @@ def enrich(
 ) -> DataFrame:
     """Facts with all card (`crd_`), account (`act_`), client (`clt_`) and
     terminal (`ter_`) version columns, and `blacklisted` (null with no client)."""
-    match = F.col("card_num") == F.col("owner_key")
     if versions == AS_OF:
-        owners = card_timeline(cards, accounts, clients, blacklist.select("passport_num"))
-        match = match & F.col("transaction_date").between(F.col("_from"), F.col("_to"))
+        owned = with_owner(facts, card_timeline(cards, accounts, clients, blacklist.select("passport_num")))
     else:
         owners = _all_owners(cards, accounts, clients, blacklist)
-    owned = facts.join(owners, match, "left").drop("owner_key", *BOUNDS)
+        owned = facts.join(owners, F.col("card_num") == F.col("owner_key"), "left").drop("owner_key")
     return at_terminal(owned, terminals, versions)
 
 
