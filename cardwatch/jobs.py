@@ -29,6 +29,8 @@ AS_OF_MOMENT = dt.datetime(2026, 2, 15, 12, 0, 0)
 SOURCE_STATE_MOMENT = dt.datetime(2026, 2, 28, 0, 47, 0)
 MARK_MOMENT = dt.datetime(2026, 2, 14, 0, 47, 0)
 MARK_RUN_MOMENT = dt.datetime(2026, 2, 15, 0, 47, 0)
+# The batch date whose files proved faulty.
+FAULTY_DATE = dt.date(2026, 2, 19)
 
 
 def _wh(spark: SparkSession, tables_dir: str) -> Warehouse:
@@ -149,6 +151,7 @@ approx_amount_quantiles = _view(views.approx_amount_quantiles)
 client_link_groups = _view(views.client_link_groups)
 learned_fraud_scoring = _view(views.learned_fraud_scoring)
 amount_probing = _view(views.amount_probing)
+card_behaviour_features = _view(views.card_behaviour_features)
 daily_turnover = _view(views.daily_turnover)
 report_by_terminal_city = _view(views.report_by_terminal_city)
 client_fraud_exposure = _view(views.client_fraud_exposure)
@@ -232,6 +235,20 @@ def daily_batch(spark: SparkSession, tables_dir: str, state_dir: str | None = No
     return job.report()
 
 
+def withdraw_faulty_date(
+    spark: SparkSession, tables_dir: str, faulty: dt.date = FAULTY_DATE, state_dir: str | None = None
+) -> DataFrame:
+    """Run the daily job, take one date's files back and return the report table."""
+    from cardwatch.plans.daily import DailyJob
+    from cardwatch.plans.warehouse import read_inputs
+    from cardwatch.storage import new_work_dir
+
+    job = DailyJob(read_inputs(spark, tables_dir), state_dir or new_work_dir(spark, "withdrawal"))
+    job.run()
+    job.withdraw(faulty)
+    return job.report()
+
+
 class StopRequested(RuntimeError):
     """Raised by a write hook to stop the job at a chosen point."""
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardwatch.functions import scalars as S
-from cardwatch.operators import probing, rules, scd2
+from cardwatch.operators import behaviour, probing, rules, scd2
 from cardwatch.operators.enrich import at_terminal, contract_view
 from cardwatch.plans.warehouse import Warehouse
 from cardwatch.sources import feeds, journal
@@ -430,6 +430,12 @@ def amount_probing(w: Warehouse) -> DataFrame:
     return probing.amount_probing(w.transactions)
 
 
+def card_behaviour_features(w: Warehouse) -> DataFrame:
+    """What each card did before each of its transactions, for scoring models."""
+    facts = at_terminal(w.transactions, w.history(scd2.TERMINALS))
+    return behaviour.card_behaviour(facts.withColumnRenamed("ter_terminal_city", "terminal_city"))
+
+
 def daily_turnover(w: Warehouse) -> DataFrame:
     """Approved and declined transactions by day, terminal city and type, and operation type."""
     facts = at_terminal(w.transactions, w.history(scd2.TERMINALS))
