@@ -11,4 +11,4 @@ def test_planned_size_does_not_grow_with_the_steps_behind_a_table(spark):
         other = table.select("id", F.col("label").alias("known"))
         table = materialize(table.join(other, "id").select("id", F.least("label", "known").alias("label")))
     assert table.count() == 1000
-    assert int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString()) < 1_000_000
+    assert int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) < 1_000_000
