@@ -13,6 +13,9 @@ first ordering column.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,6 +24,8 @@ from cardwatch.functions import scalars as S
 # Bucket width in seconds. An hour keeps a hot card's rows spread over many
 # tasks while the summary stays at most one row per card and hour.
 DEFAULT_BUCKET_SECONDS = 3600
+# Rows that one task takes at a time, and the longest sequence that it takes whole.
+TASK_ROWS, SEQUENCE_ROWS = 50_000, 200_000
 
 
 def with_neighbours(
@@ -87,3 +92,69 @@ def with_neighbours(
         *df.columns,
         *[F.when(~no_seq, F.col(n)).alias(n) for n in [*prev_cols, *next_cols]],
     )
+
+
+def with_neighbours_by_run(
+    df: DataFrame,
+    key: str,
+    order: list[str],
+    prev_cols: dict[str, str],
+    next_cols: dict[str, str],
+    sequence_rows: int = SEQUENCE_ROWS,
+) -> DataFrame:
+    """`with_neighbours` after each of a series of runs, for rows that hold from `_first_run` to `_last_run`.
+
+    A row is repeated only where its neighbours change, with the span of runs over which
+    they stay. One more row in a sequence changes those of two others at most, so the
+    result grows with the rows and not with rows times runs. `df` is read several times.
+    Keys with more than `sequence_rows` rows are too long for one task. Their rows are told
+    apart by run, and their sequences cut by time.
+    """
+    long_keys = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > sequence_rows).select(key)
+    # No more keys than there are rows divided by `sequence_rows`.
+    long_keys = F.broadcast(long_keys)
+    own = df.columns
+    names = [*own, *prev_cols, *next_cols]
+
+    placed = F.col(key).isNotNull() & F.col(order[0]).isNotNull()
+    each_run = df.filter(placed).join(long_keys, key, "left_semi").withColumn("_run", F.explode(F.sequence("_first_run", "_last_run")))
+    long = with_neighbours(each_run, [key, "_run"], order, order[0], prev_cols, next_cols)
+    long = long.withColumns({"_first_run": F.col("_run"), "_last_run": F.col("_run")}).select(*names)
+
+    def cut(table: pa.Table) -> pa.Table:
+        table = table.take(pc.sort_indices(table, sort_keys=[(c, "ascending") for c in (key, *order)]))
+        row, first, last, before, after = _spans(
+            pc.equal(table[key][1:], table[key][:-1]).to_numpy(), table["_first_run"].to_numpy(), table["_last_run"].to_numpy()
+        )
+        spans = {"_first_run": first, "_last_run": last}
+        columns = {c: pa.array(spans[c], pa.int32()) if c in spans else table[c].take(pa.array(row)) for c in own}
+        for cols, place in ((prev_cols, before), (next_cols, after)):
+            columns |= {name: table[c].take(pa.array(place, mask=place < 0)) for name, c in cols.items()}
+        return pa.table(columns)
+
+    bins = 1 + df.count() // TASK_ROWS
+    short = df.filter(placed).join(long_keys, key, "left_anti")
+    schema = df.select("*", *[F.col(c).alias(name) for name, c in [*prev_cols.items(), *next_cols.items()]]).schema
+    short = short.select(*own).groupBy(F.pmod(F.xxhash64(key), F.lit(bins))).applyInArrow(cut, schema)
+    alone = df.filter(~placed)
+    return short.unionByName(long).unionByName(alone, allowMissingColumns=True)
+
+
+def _spans(same_key: np.ndarray, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Place, first run, last run, place before and place after (-1: none) of each stretch of
+    runs over which a row keeps its neighbours. Rows are in order; `same_key` tells whether
+    each but the first has the key of the one before it."""
+    sequence = np.append(0, np.cumsum(~same_key.astype(bool)))
+    since, before, after = first.copy(), np.full(len(first), -1), np.full(len(first), -1)
+    found = []
+    for run in range(int(first.min()), int(last.max()) + 1):
+        here = np.flatnonzero((first <= run) & (run <= last))
+        left, right = np.full(len(here), -1), np.full(len(here), -1)
+        joined = np.flatnonzero(sequence[here[1:]] == sequence[here[:-1]])
+        left[joined + 1], right[joined] = here[joined], here[joined + 1]
+        changed = here[(first[here] < run) & ((left != before[here]) | (right != after[here]))]
+        found.append((changed, since[changed], np.full(len(changed), run - 1), before[changed], after[changed]))
+        since[changed], before[here], after[here] = run, left, right
+        ending = here[last[here] == run]
+        found.append((ending, since[ending], last[ending], before[ending], after[ending]))
+    return tuple(np.concatenate(c) for c in zip(*found))

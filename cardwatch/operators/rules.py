@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from cardwatch.functions import scalars as S
 from cardwatch.operators.enrich import ALL, AS_OF
-from cardwatch.operators.neighbours import with_neighbours
+from cardwatch.operators.neighbours import with_neighbours, with_neighbours_by_run
 
 REPORT_COLUMNS = ("event_dt", "passport", "fio", "phone", "event_type", "report_dt")
 REPORT_SCHEMA = (
@@ -66,14 +66,14 @@ def passport_account_events(enriched: DataFrame, report_dt) -> DataFrame:
     return report_rows(flagged, F.col("_type"), report_dt)
 
 
-def card_sequence(enriched: DataFrame, versions: str = AS_OF, run_col: str | None = None) -> DataFrame:
+def card_sequence(enriched: DataFrame, versions: str = AS_OF) -> DataFrame:
     """Rows that take part in the city-change rule, with the previous row's city
     and time and the next row's time, per card in (time, id) order.
 
     With `as_of` these are facts whose client is found, keyed by the fact's
     card number. With `all` they are combinations whose client version is open,
     keyed by the card version's stored number and ordered also by the versions'
-    start times. With `run_col`, each run's rows form sequences of their own.
+    start times.
     """
     if versions == ALL:
         base = enriched.filter(F.col("clt_effective_to") == S.open_end())
@@ -90,10 +90,9 @@ def card_sequence(enriched: DataFrame, versions: str = AS_OF, run_col: str | Non
         base = enriched.filter(F.col("clt_client_id").isNotNull())
         key = "card_num"
         order = ["transaction_date", "transaction_id"]
-    keys = [key, run_col] if run_col else [key]
     return with_neighbours(
         base,
-        key=keys,
+        key=key,
         order=order,
         time_col="transaction_date",
         prev_cols={"prev_city": "ter_terminal_city", "prev_date": "transaction_date"},
@@ -101,6 +100,17 @@ def card_sequence(enriched: DataFrame, versions: str = AS_OF, run_col: str | Non
     )
 
 
+def card_sequence_by_run(spans: DataFrame) -> DataFrame:
+    """`card_sequence` after each run, for facts with the spans of runs in which they hold."""
+    return with_neighbours_by_run(
+        spans,
+        key="card_num",
+        order=["transaction_date", "transaction_id"],
+        prev_cols={"prev_city": "ter_terminal_city"},
+        next_cols={"next_date": "transaction_date"},
+    )
+
+
 def city_change_condition(gap: str = NEXT):
     city, prev_city = F.col("ter_terminal_city"), F.col("prev_city")
     t = F.col("transaction_date")

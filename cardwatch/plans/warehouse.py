@@ -262,14 +262,13 @@ class Warehouse:
         """The facts behind the last date's report, one row per report row."""
         return rules.flagged_facts(materialize(self.enriched().select(*rules.INPUT_COLUMNS)))
 
-    @cached_property
-    def event_spans(self) -> DataFrame:
-        """Every fraud event of every date's report: `transaction_id`, the report's columns
-        but its date, and the runs `first_run` to `last_run` whose reports hold it in this form.
+    def event_spans(self, *columns: str) -> DataFrame:
+        """Every fraud event of every date's report: `transaction_id`, `event_type`, the given
+        columns of the report, and the runs `first_run` to `last_run` whose reports hold it in this form.
 
         The report of run d covers the facts loaded through d, matched with the histories
-        after d. Facts meet the histories once, for whole spans of runs. Only the city
-        change, which depends on a card's other facts, looks at each run by itself.
+        after d. Facts meet the histories once, for whole spans of runs, and so do the
+        neighbours on which a city change depends.
         """
         last = len(self.dates) - 1
         idx = F.broadcast(self._date_index())
@@ -279,19 +278,19 @@ class Warehouse:
             self.blacklist.join(idx, "batch_dt"),
             last,
         ).filter(F.col("act_account").isNotNull())
-        spans = materialize(spans.select(*rules.INPUT_COLUMNS, "_first_run", "_last_run"))
-        by_state = spans.withColumn("event_type", rules.passport_or_account_type(spans))
-        each_run = spans.withColumn("_run", F.explode(F.sequence("_first_run", "_last_run")))
-        by_city = rules.card_sequence(each_run, run_col="_run").filter(rules.city_change_condition())
-        by_city = by_city.withColumns({"event_type": F.lit("3"), "_first_run": F.col("_run"), "_last_run": F.col("_run")})
-        events = by_state.filter(F.col("event_type").isNotNull()).unionByName(by_city.select(*by_state.columns))
-        return events.select(
-            "transaction_id",
+        read = ["transaction_id", "transaction_date", "card_num", "oper_type", "ter_terminal_city"]
+        spans = spans.select(
+            *read,
+            rules.passport_or_account_type(spans).alias("event_type"),
+            F.col("clt_client_id").isNotNull().alias("_known"),
+            *["_first_run", "_last_run"],
             *rules.reported(),
-            "event_type",
-            F.col("_first_run").alias("first_run"),
-            F.col("_last_run").alias("last_run"),
         )
+        spans = materialize(spans.select(*read, "event_type", "_known", "_first_run", "_last_run", *columns))
+        by_city = rules.card_sequence_by_run(spans.filter("_known").drop("event_type", "_known"))
+        by_city = by_city.filter(rules.city_change_condition()).withColumn("event_type", F.lit("3"))
+        wanted = ["transaction_id", "event_type", *columns, F.col("_first_run").alias("first_run"), F.col("_last_run").alias("last_run")]
+        return spans.filter(F.col("event_type").isNotNull()).select(*wanted).unionByName(by_city.select(*wanted))
 
     def run_date(self, run: Column) -> Column:
         """The batch date of a run index."""
@@ -301,14 +300,14 @@ class Warehouse:
         """Every date's report, as the daily job appends them."""
         if not self.dates:
             return self.spark.createDataFrame([], rules.REPORT_SCHEMA)
-        rows = self.event_spans.withColumn("_run", F.explode(F.sequence("first_run", "last_run")))
+        rows = self.event_spans("event_dt", "passport", "fio", "phone").withColumn("_run", F.explode(F.sequence("first_run", "last_run")))
         return rows.withColumn("report_dt", self.run_date(F.col("_run"))).select(*rules.REPORT_COLUMNS)
 
     def event_counts(self) -> DataFrame:
         """Report rows per report date and event type, counted by span before the dates are told apart."""
         if not self.dates:
             return self.spark.createDataFrame([], "report_dt date, event_type string, events bigint")
-        spans = self.event_spans.groupBy("event_type", "first_run", "last_run").agg(F.count(F.lit(1)).alias("n"))
+        spans = self.event_spans().groupBy("event_type", "first_run", "last_run").agg(F.count(F.lit(1)).alias("n"))
         runs = spans.select("event_type", "n", F.explode(F.sequence("first_run", "last_run")).alias("_run"))
         counts = runs.groupBy("_run", "event_type").agg(F.sum("n").alias("events"))
         return counts.select(self.run_date(F.col("_run")).alias("report_dt"), "event_type", "events")
@@ -322,7 +321,7 @@ class Warehouse:
         if not self.dates:
             return self.spark.createDataFrame([], REGISTER_SCHEMA)
         person = ("passport", "fio", "phone")
-        events = self.event_spans.groupBy("transaction_id", "event_type").agg(
+        events = self.event_spans("event_dt", *person).groupBy("transaction_id", "event_type").agg(
             F.min("event_dt").alias("event_dt"),
             F.min("first_run").alias("_first"),
             F.max(F.struct("last_run", *person)).alias("_last"),
