@@ -5,7 +5,7 @@ import random
 
 import pytest
 
-from cardwatch.operators.neighbours import with_neighbours_by_run
+from cardwatch.operators.neighbours import with_neighbours, with_neighbours_by_run
 
 
 @pytest.mark.parametrize("sequence_rows", [1000, 20])
@@ -30,3 +30,18 @@ def test_neighbours_by_run_equal_each_run_alone(spark, sequence_rows):
     assert len(by_run) == len(expected) and set(by_run) == expected
     if sequence_rows == 1000:
         assert len(found) <= 5 * len(rows)
+
+
+def test_long_sequences_have_the_neighbours_of_short_ones(spark):
+    rng = random.Random(3)
+    rows = [(f"t{k:03}", rng.choice("abbbb"), dt.datetime(2026, 1, 1) + dt.timedelta(minutes=rng.randrange(900))) for k in range(150)]
+    df = spark.createDataFrame([*rows, ("x", None, rows[0][2]), ("y", "b", None)], "id string, card string, at timestamp_ntz")
+    whole, cut = (
+        with_neighbours(df, "card", ["at", "id"], "at", {"before": "id"}, {"after": "id"}, sequence_rows=n).collect() for n in (1000, 50)
+    )
+    expected = {("x", None, None), ("y", None, None)}
+    for card in "ab":
+        line = [r[0] for r in sorted((r for r in rows if r[1] == card), key=lambda r: (r[2], r[0]))]
+        expected |= set(zip(line, [None, *line], [*line[1:], None]))
+    for found in (whole, cut):
+        assert len(found) == 152 and {(r.id, r.before, r.after) for r in found} == expected
