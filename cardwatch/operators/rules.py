@@ -31,6 +31,11 @@ INPUT_COLUMNS = (
     *("act_account", "act_valid_to", "ter_terminal_city", "ter_terminal_type", "clt_client_id", "clt_last_name"),
     *("clt_first_name", "clt_patronymic", "clt_passport_num", "clt_passport_valid_to", "clt_phone"),
 )
+#: What they read besides of a fact matched with every version.
+VERSION_COLUMNS = (
+    *("crd_card_num", "crd_effective_from", "act_effective_from", "clt_effective_from", "ter_effective_from"),
+    "clt_effective_to",
+)
 
 
 def reported() -> list[Column]:

@@ -253,9 +253,8 @@ class Warehouse:
         report_dt = report_dt or self.last_date
         # The rules read the enriched facts three times (types 1 and 2, and the
         # two halves of the card sequence); compute the joins once.
-        enriched = self.enriched(report_dt, versions)
-        if versions == AS_OF:
-            enriched = enriched.select(*rules.INPUT_COLUMNS)
+        read = rules.INPUT_COLUMNS if versions == AS_OF else (*rules.INPUT_COLUMNS, *rules.VERSION_COLUMNS)
+        enriched = self.enriched(report_dt, versions).select(*read)
         return rules.fraud_report(materialize(enriched), report_dt, gap, versions)
 
     def flagged_facts(self) -> DataFrame:
