@@ -261,9 +261,9 @@ class Warehouse:
         """The facts behind the last date's report, one row per report row."""
         return rules.flagged_facts(materialize(self.enriched().select(*rules.INPUT_COLUMNS)))
 
-    def event_spans(self, *columns: str) -> DataFrame:
-        """Every fraud event of every date's report: `transaction_id`, `event_type`, the given
-        columns of the report, and the runs `first_run` to `last_run` whose reports hold it in this form.
+    def event_spans(self, *columns: str, since: int = 0) -> DataFrame:
+        """Every fraud event of the reports from run `since` on: `transaction_id`, `event_type`, the given
+        columns of its matched fact, and the runs `first_run` to `last_run` whose reports hold it in this form.
 
         The report of run d covers the facts loaded through d, matched with the histories
         after d. Facts meet the histories once, for whole spans of runs, and so do the
@@ -276,21 +276,34 @@ class Warehouse:
             *[self.versions(dim) for dim in (scd2.CARDS, scd2.ACCOUNTS, scd2.CLIENTS, scd2.TERMINALS)],
             self.blacklist.join(idx, "batch_dt"),
             last,
-        ).filter(F.col("act_account").isNotNull())
+        ).filter(F.col("act_account").isNotNull() & (F.col("_last_run") >= since))
         read = ["transaction_id", "transaction_date", "card_num", "oper_type", "ter_terminal_city"]
-        spans = spans.select(
-            *read,
-            rules.passport_or_account_type(spans).alias("event_type"),
-            F.col("clt_client_id").isNotNull().alias("_known"),
-            *["_first_run", "_last_run"],
-            *rules.reported(),
+        spans = spans.withColumns(
+            {
+                "event_type": rules.passport_or_account_type(spans),
+                "_known": F.col("clt_client_id").isNotNull(),
+                "_first_run": F.greatest("_first_run", F.lit(since)),
+            }
         )
-        spans = materialize(spans.select(*read, "event_type", "_known", "_first_run", "_last_run", *columns))
+        spans = materialize(spans.select(*dict.fromkeys([*read, *columns]), "event_type", "_known", "_first_run", "_last_run"))
         by_city = rules.card_sequence_by_run(spans.filter("_known").drop("event_type", "_known"))
         by_city = by_city.filter(rules.city_change_condition()).withColumn("event_type", F.lit("3"))
         wanted = ["transaction_id", "event_type", *columns, F.col("_first_run").alias("first_run"), F.col("_last_run").alias("last_run")]
         return spans.filter(F.col("event_type").isNotNull()).select(*wanted).unionByName(by_city.select(*wanted))
 
+    def reported_spans(self, since: int = 0) -> DataFrame:
+        """`event_spans` with what the reports say of each event: `event_dt`, `passport`, `fio` and `phone`.
+
+        Few facts are events, so all of them carry only which client version they met; its
+        names and numbers are looked up for the events.
+        """
+        events = self.event_spans("transaction_date", "clt_client_id", "clt_effective_from", since=since)
+        events = events.withColumnsRenamed({"clt_client_id": "_client", "clt_effective_from": "_client_from"})
+        clients = self.versions(scd2.CLIENTS)
+        clients = clients.select(*[F.col(c).alias(f"clt_{c}") for c in scd2.CLIENTS.history_columns])
+        met = (F.col("_client") == F.col("clt_client_id")) & (F.col("_client_from") == F.col("clt_effective_from"))
+        return events.join(clients, met, "left").select("transaction_id", "event_type", *rules.reported(), "first_run", "last_run")
+
     def run_date(self, run: Column) -> Column:
         """The batch date of a run index."""
         return F.element_at(F.array(*[F.lit(d) for d in self.dates]), run + 1)
@@ -299,7 +312,7 @@ class Warehouse:
         """Every date's report, as the daily job appends them."""
         if not self.dates:
             return self.spark.createDataFrame([], rules.REPORT_SCHEMA)
-        rows = self.event_spans("event_dt", "passport", "fio", "phone").withColumn("_run", F.explode(F.sequence("first_run", "last_run")))
+        rows = self.reported_spans().withColumn("_run", F.explode(F.sequence("first_run", "last_run")))
         return rows.withColumn("report_dt", self.run_date(F.col("_run"))).select(*rules.REPORT_COLUMNS)
 
     def event_counts(self) -> DataFrame:
@@ -320,7 +333,7 @@ class Warehouse:
         if not self.dates:
             return self.spark.createDataFrame([], REGISTER_SCHEMA)
         person = ("passport", "fio", "phone")
-        events = self.event_spans("event_dt", *person).groupBy("transaction_id", "event_type").agg(
+        events = self.reported_spans().groupBy("transaction_id", "event_type").agg(
             F.min("event_dt").alias("event_dt"),
             F.min("first_run").alias("_first"),
             F.max(F.struct("last_run", *person)).alias("_last"),
