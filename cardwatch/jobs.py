@@ -211,14 +211,7 @@ def fraud_event_register(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fraud_new_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows of the last date's report that the date before did not have (bag difference)."""
-    w = _wh(spark, tables_dir)
-    if len(w.dates) < 2:
-        return w.fraud_report() if w.dates else w.spark.createDataFrame([], rules.REPORT_SCHEMA)
-    p, q = w.dates[-1], w.dates[-2]
-    cols = ["event_dt", "passport", "fio", "phone", "event_type"]
-    return w.fraud_report(p).select(*cols).exceptAll(w.fraud_report(q).select(*cols)).withColumn(
-        "report_dt", F.lit(p)
-    )
+    return _wh(spark, tables_dir).new_events()
 
 
 # -- the daily job --------------------------------------------------------------

@@ -324,6 +324,21 @@ class Warehouse:
         counts = runs.groupBy("_run", "event_type").agg(F.sum("n").alias("events"))
         return counts.select(self.run_date(F.col("_run")).alias("report_dt"), "event_type", "events")
 
+    def new_events(self) -> DataFrame:
+        """Rows of the last date's report that the date before did not have; a bag.
+
+        A row that both reports hold counts for neither, so only what came or went is compared.
+        """
+        if not self.dates:
+            return self.spark.createDataFrame([], rules.REPORT_SCHEMA)
+        last = len(self.dates) - 1
+        came, went = F.col("first_run") == last, F.col("last_run") < last
+        changed = self.reported_spans(since=max(0, last - 1)).filter(came | went)
+        more = F.sum(F.when(came, 1).otherwise(-1))
+        rows = changed.groupBy("event_dt", "passport", "fio", "phone", "event_type").agg(more.alias("_more")).filter("_more > 0")
+        rows = rows.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("bigint"), "_more")))
+        return rows.withColumn("report_dt", F.lit(self.last_date)).select(*rules.REPORT_COLUMNS)
+
     def event_register(self) -> DataFrame:
         """Each fraud event once, however many dates report it.
 

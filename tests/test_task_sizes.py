@@ -24,3 +24,8 @@ def written(monkeypatch):
 def test_names_are_looked_up_for_events_only(w, written):
     w.event_register()
     assert len(written) == 1 and not {"passport", "fio", "phone"} & set(written[0].columns)
+
+
+def test_new_events_take_one_pass_over_the_facts(w, written):
+    w.new_events()
+    assert len(written) == 1
