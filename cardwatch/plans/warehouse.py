@@ -83,7 +83,8 @@ def terminal_snapshots(terminal_feed: DataFrame, dates: list[dt.date]) -> DataFr
 
 def first_listed(rows: DataFrame) -> DataFrame:
     """One row per terminal and `batch_dt` of terminal rows: the one with the smallest row_no."""
-    rows = rows.filter(F.col("terminal_id").isNotNull())
+    # A file lists a terminal once or twice, so rows are dealt out before they are grouped.
+    rows = rows.filter(F.col("terminal_id").isNotNull()).repartition("terminal_id", "batch_dt")
     pick = F.min(F.struct("row_no", *scd2.TERMINALS.tracked)).alias("r")
     return rows.groupBy("terminal_id", "batch_dt").agg(pick).select(
         "terminal_id", "batch_dt", *[F.col(f"r.{c}").alias(c) for c in scd2.TERMINALS.tracked]

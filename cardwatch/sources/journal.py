@@ -107,7 +107,9 @@ def state_changes(journal: DataFrame, dim: Dimension, dates: list[dt.date]) -> D
         "day", F.greatest(day, first_day)
     )
     tagged = images.join(F.broadcast(calendar.select("day", "run_idx", "run_ts")), "day")
-    latest = _latest_image(tagged, dim, [dim.key, "run_idx", "run_ts"])
+    # Hardly two images share key and run, so combining them where they are read would only
+    # sort a whole piece of the journal in one task.
+    latest = _latest_image(tagged.repartition(dim.key, "run_idx"), dim, [dim.key, "run_idx", "run_ts"])
     return latest.select(
         dim.key,
         "run_idx",
