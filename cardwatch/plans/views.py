@@ -263,13 +263,18 @@ _COMPARED = ("transaction_date", "amount", "card_num", "oper_type", "oper_result
 
 
 def resent_transactions(w: Warehouse) -> DataFrame:
-    v = w.valid_transaction_lines
+    """Lines go to tasks by id before any is grouped: hardly an id repeats, so groups
+    made where the lines are read would hold as much as a whole piece of the input."""
+    content = F.struct(*_COMPARED)
+    by_file = w.valid_transaction_lines.repartition("transaction_id").groupBy("transaction_id", "file_name").agg(
+        F.count(F.lit(1)).alias("n"), F.min(content).alias("least"), F.max(content).alias("most")
+    )
     return (
-        v.groupBy("transaction_id")
+        by_file.groupBy("transaction_id")
         .agg(
-            F.count(F.lit(1)).alias("lines"),
-            F.countDistinct("file_name").alias("files"),
-            (F.countDistinct(F.struct(*_COMPARED)) > 1).alias("conflicting"),
+            F.sum("n").alias("lines"),
+            F.count("file_name").alias("files"),
+            (F.min("least") != F.max("most")).alias("conflicting"),
         )
         .filter(F.col("lines") >= 2)
     )

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardwatch.operators import scd2
-from cardwatch.plans import warehouse
+from cardwatch.plans import views, warehouse
 from cardwatch.plans.warehouse import Warehouse, first_listed
 from cardwatch.sources import journal
 
@@ -41,6 +41,10 @@ def test_new_events_take_one_pass_over_the_facts(w, written):
     assert len(written) == 1
 
 
+def test_lines_are_dealt_out_before_resends_are_counted(w):
+    assert "Aggregate" not in before_the_first_shuffle(views.resent_transactions(w))
+
+
 def test_histories_are_dealt_out_before_they_are_grouped(w):
     dates = [dt.date(2026, 2, 1), dt.date(2026, 2, 2)]
     images = journal.state_changes(w.inputs.src_clients, scd2.CLIENTS, dates)
