@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from cardwatch.operators import scd2
+from cardwatch.operators import scd2, scoring
 from cardwatch.plans import views, warehouse
 from cardwatch.plans.warehouse import Warehouse, first_listed
 from cardwatch.sources import journal
@@ -51,3 +51,10 @@ def test_histories_are_dealt_out_before_they_are_grouped(w):
     assert "Aggregate" not in before_the_first_shuffle(images)
     rows = w.inputs.terminal_feed.withColumn("batch_dt", F.lit(dates[0]))
     assert "Aggregate" not in before_the_first_shuffle(first_listed(rows))
+
+
+def test_labels_are_given_where_neighbours_are_found(w):
+    facts = w.enriched().select(*scoring.INPUT_COLUMNS, "batch_dt")
+    labelled = scoring.with_label(facts)
+    assert {"batch_dt", "label", "prev_date"} <= set(labelled.columns)
+    assert "Join [transaction_id" not in labelled._jdf.queryExecution().executedPlan().toString()
