@@ -76,47 +76,71 @@ def groups(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return least
 
 
-def links(ids: np.ndarray, least: np.ndarray) -> pd.DataFrame:
-    """One link for each place that isn't the first of its group."""
-    own = least != np.arange(len(ids))
+def merged(least: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """`least` of `groups` after further links between a and b."""
+    apart = least[a] != least[b]
+    if not apart.any():
+        return least
+    own = np.flatnonzero(least != np.arange(len(least)))
+    return groups(len(least), np.concatenate((own, a[apart])), np.concatenate((least[own], b[apart])))
+
+
+def blocks_of(rows: pd.DataFrame) -> np.ndarray:
+    """The block of each row where two blocks meet; links inside one are found where it is alone. Else, all differ."""
+    own = rows["_own"].to_numpy()
+    return np.where(own != rows["_other"].to_numpy(), own, -1 - np.arange(len(rows)))
+
+
+def links(ids: np.ndarray, least: np.ndarray, known: np.ndarray) -> pd.DataFrame:
+    """One link for each place that isn't the first of its group, nor linked to an earlier one by what is `known`.
+
+    Rows come in order of their ids, so links lead to the smallest id and mostly are the same ones from every task.
+    """
+    place = np.arange(len(ids))
+    own = (least != place) & (known == place)
     return pd.DataFrame({"a": ids[own], "b": ids[least[own]]})
 
 
 def close_signatures(rows: pd.DataFrame) -> pd.DataFrame:
     """Links between rows of one entry whose signatures are close."""
-    rows = rows.sort_values("entry", kind="stable")
+    rows = rows.sort_values(["entry", "id"])
     entry, parts = rows["entry"].to_numpy(), rows[PARTS].to_numpy().view(np.uint64)
     first = np.searchsorted(entry, entry, "left")
     last = np.searchsorted(entry, entry, "right")
-    least, at, step = np.arange(len(rows)), np.arange(len(rows)), 1
+    least = known = at = np.arange(len(rows))
+    block, step = blocks_of(rows), 1
     while len(at := at[at + step < last[at]]):
         differ = parts[at] ^ parts[at + step]
         for shift in (8, 4, 2, 1):  # brings any set bit of a part down to its lowest
             differ |= differ >> np.uint64(shift)
         far = np.bitwise_count(differ & np.uint64(0x0001_0001_0001_0001)).sum(axis=1)
         near = at[far <= FAR]
-        known = np.flatnonzero(least != np.arange(len(rows)))
-        least = groups(len(rows), np.concatenate((known, near)), np.concatenate((least[known], near + step)))
+        least = merged(least, near, near + step)
+        inside = near[block[near] == block[near + step]]
+        known = merged(known, inside, inside + step)
         step += 1
     assert (least >= first).all()
-    return links(rows["id"].to_numpy(), least)
+    return links(rows["id"].to_numpy(), least, known)
 
 
 def similar_sets(width: int, percent: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
     """Links between texts of one cluster of which the full shingle sets are similar."""
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("cluster", kind="stable")
+        rows = rows.sort_values(["cluster", "id"])
         hashes, sizes = shingle_sets(rows["text"].tolist(), width)
         ends = np.cumsum(sizes)
         bounds = np.flatnonzero(np.diff(rows["cluster"].to_numpy(), prepend=np.nan, append=np.nan) != 0)
-        least = np.arange(len(rows))
+        block, least, known = blocks_of(rows), np.arange(len(rows)), np.arange(len(rows))
         for low, high in zip(bounds[:-1], bounds[1:]):
             n = sizes[low:high]
             common = shared(hashes[ends[low] - n[0] : ends[high - 1]], np.repeat(np.arange(high - low), n), high - low)
             alike = 100 * common >= percent * (n[:, None] + n[None, :] - common)
-            least[low:high] = low + groups(high - low, *np.nonzero(np.triu(alike, 1)))
-        return links(rows["id"].to_numpy(), least)
+            a, b = np.nonzero(np.triu(alike, 1))
+            inside = block[low + a] == block[low + b]
+            least[low:high] = low + groups(high - low, a, b)
+            known[low:high] = low + groups(high - low, a[inside], b[inside])
+        return links(rows["id"].to_numpy(), least, known)
 
     return compare
 
@@ -162,13 +186,18 @@ def dealt(rows: DataFrame, by: str, blocks: Column, bins: int, run: Callable, li
 
 
 def joined(pairs: DataFrame) -> DataFrame:
-    """(id, group_id) of everything that the links (a, b) connect."""
-    pairs = materialize(pairs.distinct())
-    ends = pairs.select(F.col("a").alias("id"), F.col("b").alias("value")).unionByName(
-        pairs.select(F.col("b").alias("id"), F.col("b").alias("value"))
-    )
-    ends = materialize(ends.distinct())
-    return link_groups(ends.select("id"), ends).select("id", "group_id")
+    """(id, group_id) of everything that the links (a, b) connect; group_id is the smallest id.
+
+    Most ids only have links to smaller ones. Such an id joins the group of the smallest, its
+    hub, and its other links then lead from there. So groups are sought among few ids only.
+    """
+    ends = pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b")
+    stars = materialize(ends.groupBy("a").agg(F.min("b").alias("hub"), F.collect_set("b").alias("smaller")))
+    inner = materialize(stars.select(F.explode("smaller").alias("id"), F.col("hub").alias("value")).distinct())
+    up = stars.select(F.col("a").alias("id"), F.col("hub").alias("value")).join(inner, "id", "left_semi")
+    groups = materialize(link_groups(inner.select("id"), inner.unionByName(up)).select("id", "group_id"))
+    outer = stars.join(groups, F.col("a") == F.col("id"), "left_anti")
+    return groups.unionByName(outer.join(groups, F.col("hub") == F.col("id")).select(F.col("a").alias("id"), "group_id"))
 
 
 def perhaps_among(rows: DataFrame, ids: DataFrame) -> DataFrame:
