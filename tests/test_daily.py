@@ -191,3 +191,21 @@ def test_files_are_put_away_after_a_stop(spark, tmp_path):
 def test_one_date_reads_only_its_files(inputs):
     day = feeds.rows_of(inputs.txn_feed, feeds.TRANSACTIONS, [dt.date(2026, 2, 3)])
     assert "StringStartsWith(file_name,transactions_03022026)" in day._jdf.queryExecution().toString()
+
+
+def test_reports_of_several_dates_are_made_together(spark, tmp_path, monkeypatch):
+    days = first_days(read_inputs(spark, tables("sf0.001")), 3)
+    w, passes, events = Warehouse(days), [], DailyJob._events
+    monkeypatch.setattr(DailyJob, "_events", lambda job, runs: passes.append([r.batch_dt for r in runs]) or events(job, runs))
+
+    def stop(d, step):
+        if (d, step) == (w.dates[2], "hist_terminals"):
+            raise StopRequested(step)
+
+    with pytest.raises(StopRequested):
+        DailyJob(days, str(tmp_path), on_write=stop).run()
+    # The dates loaded before the stop are finished, from one pass over the facts.
+    job = DailyJob(days, str(tmp_path))
+    assert passes == [w.dates[:2]] and job.finished_dates() == w.dates[:2]
+    for d in w.dates[:2]:
+        assert bag(job.report().filter(F.col("report_dt") == F.lit(d))) == bag(w.fraud_report(d))
